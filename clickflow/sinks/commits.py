@@ -1,0 +1,120 @@
+"""Keyed tables updated by numbered, idempotent batch commits.
+
+The monitors must write a batch's results and the offsets it consumed as one
+unit, and a batch replayed after a failure must leave the tables as they
+were.  Plain Parquet cannot update rows in place, so each table is kept as a
+base snapshot plus the change rows of every committed batch; reading a table
+takes, per key, the row of the latest committed batch.
+
+    <root>/<table>/base/                  content when the store was created
+    <root>/<table>/changes/batch_id=<n>/  rows batch n upserts into the table
+    <root>/_commits/batch_id=<n>/         written last: batch n is committed
+
+A batch becomes visible only when its commit marker exists, so a crash
+between writing changes and the marker leaves nothing half-applied; the
+replay of a committed batch is skipped, and the replay of an uncommitted one
+rewrites the same change files.  Change rows per batch are small (changed
+keys only), so the per-key merge on read stays cheap.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_BATCH = "batch_id"
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's schema and primary key (key columns first in `schema` order is not required)."""
+
+    schema: T.StructType
+    key: tuple[str, ...]
+
+    @property
+    def values(self) -> list[str]:
+        return [f.name for f in self.schema.fields if f.name not in self.key]
+
+
+class CommitStore:
+    """Several keyed tables that change together, one committed batch at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, TableSpec]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = dict(tables)
+
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def create(self, initial: dict[str, DataFrame] | None = None) -> "CommitStore":
+        """Write each table's base (empty unless given) and an empty commit log."""
+        initial = initial or {}
+        for name, spec in self.tables.items():
+            base = initial.get(name)
+            if base is None:
+                base = self.spark.createDataFrame([], spec.schema)
+            base.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(self._path(name, "base"))
+        marker_schema = T.StructType([T.StructField("committed_at", T.TimestampType())])
+        self.spark.createDataFrame([], marker_schema).write.mode("overwrite").parquet(self._path("_commits"))
+        return self
+
+    def committed_batches(self) -> DataFrame:
+        """Committed batch ids."""
+        schema = T.StructType([
+            T.StructField("committed_at", T.TimestampType()),
+            T.StructField(_BATCH, T.LongType()),
+        ])
+        return self.spark.read.schema(schema).parquet(self._path("_commits")).select(_BATCH)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return bool(self.committed_batches().where(F.col(_BATCH) == batch_id).limit(1).collect())
+
+    def commit(self, batch_id: int, changes: dict[str, DataFrame]) -> bool:
+        """Apply `changes` (rows to upsert, at most one per key) as batch `batch_id`.
+
+        Returns False, writing nothing, when the batch was already committed.
+        Tables not named in `changes` are left as they are.
+        """
+        if self.is_committed(batch_id):
+            return False
+        for name, rows in changes.items():
+            spec = self.tables[name]
+            target = self._path(name, "changes", f"{_BATCH}={batch_id}")
+            rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(target)
+        self._write_marker(batch_id)
+        return True
+
+    def _write_marker(self, batch_id: int) -> None:
+        marker = self.spark.createDataFrame(
+            [(_dt.datetime.now(_dt.timezone.utc),)], "committed_at timestamp"
+        )
+        marker.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", f"{_BATCH}={batch_id}"))
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current content: base rows overridden, per key, by the latest committed batch."""
+        spec = self.tables[name]
+        cols = spec.schema.fieldNames()
+        base = (
+            self.spark.read.schema(spec.schema).parquet(self._path(name, "base"))
+            .withColumn(_BATCH, F.lit(-1).cast("long"))
+        )
+        change_schema = T.StructType(spec.schema.fields + [T.StructField(_BATCH, T.LongType())])
+        try:
+            changes = self.spark.read.schema(change_schema).parquet(self._path(name, "changes"))
+            changes = changes.join(self.committed_batches(), _BATCH, "left_semi")
+            rows = base.unionByName(changes.select(*cols, _BATCH))
+        except AnalysisException:
+            rows = base
+        if not spec.values:
+            return rows.select(*cols).distinct()
+        latest = rows.groupBy(*spec.key).agg(
+            F.max_by(F.struct(*spec.values), F.col(_BATCH)).alias("_latest")
+        )
+        return latest.select(*[F.col(c) if c in spec.key else F.col(f"_latest.{c}") for c in cols])
