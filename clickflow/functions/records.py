@@ -8,7 +8,7 @@ or report; nothing here raises on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.schema import EVENT_FIELDS, INT_FIELDS, LONG_FIELDS, NUMERIC_FIELDS
@@ -24,7 +24,18 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 def split_fields(line: Column | str) -> Column:
     """Drop trailing tabs, then split on tab, keeping empty fields in between."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
+    return F.split(F.rtrim(line, F.lit("\t")), "\t", -1)
+
+
+def with_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """`keep` columns plus `_fields`, the split line, computed once per row.
+
+    The split goes through a one-element `explode`.  Catalyst cannot push a
+    filter below a generator, so the line is split once; otherwise the
+    validity filter is pushed below the split and re-splits the line for
+    every field it tests, which made parsing an order of magnitude slower.
+    """
+    return df.select(*keep, F.explode(F.array(split_fields(line))).alias("_fields"))
 
 
 def field(fields: Column, name: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.days import MAX_SECONDS, MIN_SECONDS, days_old, local_day, local_today
 from clickflow.functions.ipv4 import ipv4_number
-from clickflow.functions.records import FIELD_COUNT, field, split_fields, strict_integer
+from clickflow.functions.records import FIELD_COUNT, field, strict_integer, with_fields
 from clickflow.operators.geo import RegionLookup
 from clickflow.schema import APP_TIME_ZONE, COMPLETE_ORDER, ENTER_ORDER_PAGE
 
@@ -28,8 +28,7 @@ def _event_messages(messages: DataFrame, event_key: str, need_time: bool) -> Dat
     event_time = strict_integer(field(fields, "event_time"), "bigint")
     if need_time:
         keep = keep & event_time.isNotNull()
-    with_fields = messages.select(*messages.columns, split_fields("value").alias("_fields"))
-    return with_fields.where(keep).select(
+    return with_fields(messages, "value", messages.columns).where(keep).select(
         *[c for c in messages.columns if c not in ("value", "msg_key")],
         field(fields, "uid").alias("uid"),
         field(fields, "ip").alias("ip"),
