@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +15,42 @@ from clickflow.schema import APP_TIME_ZONE
 MIN_SECONDS = -62135510400
 MAX_SECONDS = 253402041600
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH_DATE = _dt.date(1970, 1, 1)
+_FIXED_OFFSET = re.compile(r"^([+-])(\d{2}):(\d{2})$")
+
+
+def fixed_offset_seconds(tz: str) -> int | None:
+    """Offset of a fixed-offset zone such as `+08:00` or `UTC`; None for region zones."""
+    if tz in ("UTC", "Z", "GMT"):
+        return 0
+    m = _FIXED_OFFSET.match(tz)
+    if not m:
+        return None
+    sign = 1 if m.group(1) == "+" else -1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3)) * 60)
 
 
 def local_day(epoch_seconds: Column | str, tz: str = APP_TIME_ZONE) -> Column:
-    """`yyyyMMdd` of the calendar day in `tz` at the given epoch second."""
+    """`yyyyMMdd` of the calendar day in `tz` at the given epoch second.
+
+    A fixed-offset zone (the default, UTC+8) is pure integer arithmetic plus
+    date parts, several times cheaper than formatting a timestamp; a region
+    zone such as `Asia/Shanghai` goes through `convert_timezone` so its
+    historical offsets apply.
+    """
     secs = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    utc_wall = F.timestamp_add("SECOND", secs, F.lit(_EPOCH).cast("timestamp_ntz"))
-    local_wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-    return F.when(secs.between(MIN_SECONDS, MAX_SECONDS), F.date_format(local_wall, "yyyyMMdd"))
+    offset = fixed_offset_seconds(tz)
+    if offset is None:
+        # A text literal cast to TIMESTAMP_NTZ does not depend on any time zone.
+        epoch_wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        utc_wall = F.timestamp_add("SECOND", secs, epoch_wall)
+        day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
+    else:
+        shifted = secs + F.lit(offset)
+        days = (shifted - F.pmod(shifted, F.lit(86400))) / F.lit(86400)
+        day = F.date_add(F.lit(_EPOCH_DATE), days.cast("int"))
+    text = F.lpad((F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("string"), 8, "0")
+    return F.when(secs.between(MIN_SECONDS, MAX_SECONDS), text)
 
 
 def local_today(tz: str = APP_TIME_ZONE) -> Column:
