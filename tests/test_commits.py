@@ -1,0 +1,72 @@
+"""Keyed commit store: upserts by key, set inserts, replays and interrupted commits."""
+
+import os
+
+import pytest
+
+from clickflow.schema import REGION_TOTALS_SCHEMA, UID_SCHEMA
+from clickflow.sinks.commits import CommitStore, TableSpec
+
+SPECS = {
+    "totals": TableSpec(REGION_TOTALS_SCHEMA, ("province", "dt")),
+    "flagged": TableSpec(UID_SCHEMA, ("uid",)),
+}
+
+
+def _store(spark, scratch):
+    base = {
+        "totals": spark.createDataFrame([("p1", "d1", 5), ("p2", "d1", 7)], REGION_TOTALS_SCHEMA),
+        "flagged": spark.createDataFrame([("u1",)], UID_SCHEMA),
+    }
+    return CommitStore(spark, os.path.join(scratch, "store"), SPECS).create(base)
+
+
+def _totals(store):
+    return sorted(tuple(r) for r in store.read("totals").collect())
+
+
+def test_upsert_replaces_by_key_and_keeps_other_rows(spark, scratch):
+    store = _store(spark, scratch)
+    # Columns in another order: rows are matched by name.
+    fresh = spark.createDataFrame([(9, "d1", "p1"), (1, "d2", "p3")], "cnt long, dt string, province string")
+    assert store.commit(0, {"totals": fresh})
+    assert _totals(store) == [("p1", "d1", 9), ("p2", "d1", 7), ("p3", "d2", 1)]
+    later = spark.createDataFrame([("p1", "d1", 11)], REGION_TOTALS_SCHEMA)
+    assert store.commit(1, {"totals": later})
+    assert _totals(store) == [("p1", "d1", 11), ("p2", "d1", 7), ("p3", "d2", 1)]
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    store = _store(spark, scratch)
+    rows = spark.createDataFrame([("p1", "d1", 9)], REGION_TOTALS_SCHEMA)
+    assert store.commit(0, {"totals": rows})
+    before = _totals(store)
+    other = spark.createDataFrame([("p1", "d1", 1000)], REGION_TOTALS_SCHEMA)
+    assert not store.commit(0, {"totals": other})
+    assert _totals(store) == before
+
+
+def test_set_insert_is_idempotent(spark, scratch):
+    store = _store(spark, scratch)
+    new = spark.createDataFrame([("u2",), ("u1",)], UID_SCHEMA)
+    store.commit(0, {"flagged": new})
+    store.commit(1, {"flagged": new})
+    assert sorted(r.uid for r in store.read("flagged").collect()) == ["u1", "u2"]
+
+
+def test_interrupted_commit_is_invisible_then_completed_by_replay(spark, scratch, monkeypatch):
+    store = _store(spark, scratch)
+    rows = spark.createDataFrame([("p9", "d9", 3)], REGION_TOTALS_SCHEMA)
+
+    def crash(batch_id):
+        raise RuntimeError("stopped before the commit marker")
+
+    monkeypatch.setattr(store, "_write_marker", crash)
+    with pytest.raises(RuntimeError):
+        store.commit(4, {"totals": rows, "flagged": spark.createDataFrame([("u9",)], UID_SCHEMA)})
+    monkeypatch.undo()
+    assert ("p9", "d9", 3) not in _totals(store)
+    assert "u9" not in {r.uid for r in store.read("flagged").collect()}
+    assert store.commit(4, {"totals": rows, "flagged": spark.createDataFrame([("u9",)], UID_SCHEMA)})
+    assert ("p9", "d9", 3) in _totals(store)
+    assert "u9" in {r.uid for r in store.read("flagged").collect()}
