@@ -22,28 +22,48 @@ from clickflow.schema import APP_TIME_ZONE, COMPLETE_ORDER, ENTER_ORDER_PAGE
 MESSAGE_ID = ["topic", "part_id", "offset"]
 
 
-def _event_messages(messages: DataFrame, event_key: str, need_time: bool) -> DataFrame:
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """Every message with the fields the monitors use, split once.
+
+    Adds `uid`, `ip`, `event_key` (NULL unless the value has exactly 17
+    fields) and `event_time` (NULL when malformed); drops `value` and `msg_key`.
+    """
     fields = F.col("_fields")
-    keep = (F.size(fields) == FIELD_COUNT) & (field(fields, "event_key") == F.lit(event_key))
-    event_time = strict_integer(field(fields, "event_time"), "bigint")
-    if need_time:
-        keep = keep & event_time.isNotNull()
-    return with_fields(messages, "value", messages.columns).where(keep).select(
+    right_count = F.size(fields) == FIELD_COUNT
+    return with_fields(messages, "value", messages.columns).select(
         *[c for c in messages.columns if c not in ("value", "msg_key")],
         field(fields, "uid").alias("uid"),
         field(fields, "ip").alias("ip"),
-        event_time.alias("event_time"),
+        F.when(right_count, field(fields, "event_key")).alias("event_key"),
+        strict_integer(field(fields, "event_time"), "bigint").alias("event_time"),
     )
 
 
+def is_order(parsed: DataFrame) -> Column:
+    """A counted completed-order message: exact event key and a well-formed event time."""
+    return F.coalesce(
+        (parsed["event_key"] == F.lit(COMPLETE_ORDER)) & parsed["event_time"].isNotNull(), F.lit(False)
+    )
+
+
+def is_order_page(parsed: DataFrame, need_time: bool = False) -> Column:
+    """An order-page message; with `need_time`, only those with a well-formed event time."""
+    hit = parsed["event_key"] == F.lit(ENTER_ORDER_PAGE)
+    if need_time:
+        hit = hit & parsed["event_time"].isNotNull()
+    return F.coalesce(hit, F.lit(False))
+
+
 def order_messages(messages: DataFrame) -> DataFrame:
     """Completed-order messages with a well-formed `event_time`: ids, `uid`, `ip`, `event_time`."""
-    return _event_messages(messages, COMPLETE_ORDER, need_time=True)
+    parsed = parsed_messages(messages)
+    return parsed.where(is_order(parsed)).drop("event_key")
 
 
 def order_page_messages(messages: DataFrame, need_time: bool = False) -> DataFrame:
     """Order-page messages: ids, `broker_time`, `uid`, `ip` and `event_time` (NULL if malformed)."""
-    return _event_messages(messages, ENTER_ORDER_PAGE, need_time=need_time)
+    parsed = parsed_messages(messages)
+    return parsed.where(is_order_page(parsed, need_time)).drop("event_key")
 
 
 def without_members(df: DataFrame, members: DataFrame) -> DataFrame:
