@@ -49,6 +49,7 @@ class CommitStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables)
+        self._latest: int | None = None
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -74,6 +75,17 @@ class CommitStore:
         return self.spark.read.schema(schema).parquet(self._path("_commits")).select(_BATCH)
 
     def is_committed(self, batch_id: int) -> bool:
+        """Whether the batch is committed.
+
+        The newest committed id is read once per store object and then kept up
+        to date by its own commits, so a running query, whose batch ids only
+        grow, answers without listing the log; older ids are looked up.
+        """
+        if self._latest is None:
+            latest = self.committed_batches().agg(F.max(_BATCH)).first()[0]
+            self._latest = -1 if latest is None else latest
+        if batch_id > self._latest:
+            return False
         return bool(self.committed_batches().where(F.col(_BATCH) == batch_id).limit(1).collect())
 
     def commit(self, batch_id: int, changes: dict[str, DataFrame]) -> bool:
@@ -89,6 +101,7 @@ class CommitStore:
             target = self._path(name, "changes", f"{_BATCH}={batch_id}")
             rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(target)
         self._write_marker(batch_id)
+        self._latest = max(self._latest, batch_id)
         return True
 
     def _write_marker(self, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """Readers for the warehouse tables, raw log lines and the event topic."""
 
+from clickflow.sources.logs import read_log_files
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import (
     kafka_messages,
@@ -9,6 +10,6 @@ from clickflow.sources.topics import (
 )
 
 __all__ = [
-    "read_table", "table_path", "kafka_messages", "landed_messages",
+    "read_log_files", "read_table", "table_path", "kafka_messages", "landed_messages",
     "kafka_starting_offsets", "from_stored_positions",
 ]
