@@ -6,15 +6,18 @@ were.  Plain Parquet cannot update rows in place, so each table is kept as a
 base snapshot plus the change rows of every committed batch; reading a table
 takes, per key, the row of the latest committed batch.
 
-    <root>/<table>/base/                  content when the store was created
-    <root>/<table>/changes/batch_id=<n>/  rows batch n upserts into the table
-    <root>/_commits/batch_id=<n>/         written last: batch n is committed
+    <root>/_generations/gen=<g>/                   written last: generation g is complete
+    <root>/<table>/gen=<g>/base/                   content through the generation's first batch
+    <root>/<table>/gen=<g>/changes/batch_id=<n>/   rows batch n upserts into the table
+    <root>/_commits/gen=<g>/batch_id=<n>/          written last: batch n is committed
 
 A batch becomes visible only when its commit marker exists, so a crash
 between writing changes and the marker leaves nothing half-applied; the
 replay of a committed batch is skipped, and the replay of an uncommitted one
-rewrites the same change files.  Change rows per batch are small (changed
-keys only), so the per-key merge on read stays cheap.
+rewrites the same change files.  Every `compact_every` batches the current
+content is folded into the base of a new generation, so readers list only
+the batches since then however long a monitor runs.  Old generations are
+left in place for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -22,17 +25,21 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BATCH = "batch_id"
+_MARKER_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampType())])
+_GENERATION_SCHEMA = T.StructType([
+    T.StructField("upto", T.LongType()),
+    T.StructField("gen", T.LongType()),
+])
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's schema and primary key (key columns first in `schema` order is not required)."""
+    """A table's schema and primary key."""
 
     schema: T.StructType
     key: tuple[str, ...]
@@ -43,36 +50,74 @@ class TableSpec:
 
 
 class CommitStore:
-    """Several keyed tables that change together, one committed batch at a time."""
+    """Several keyed tables that change together, one committed batch at a time.
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, TableSpec]):
+    One writer (a streaming query's `foreachBatch`) commits; any number of
+    readers may read.  Batch ids must grow, as Structured Streaming's do.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, tables: dict[str, TableSpec], compact_every: int = 1000
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables)
-        self._latest: int | None = None
+        self.compact_every = compact_every
+        self._gen: tuple[int, int] | None = None      # (generation, last batch folded into its base)
+        self._latest: int | None = None               # newest committed batch id
+        self._batches_in_gen = 0
+
+    def _path(self, *parts: object) -> str:
+        return "/".join([self.root, *map(str, parts)])
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+    # ---- layout -------------------------------------------------------------------------
 
     def create(self, initial: dict[str, DataFrame] | None = None) -> "CommitStore":
-        """Write each table's base (empty unless given) and an empty commit log."""
+        """Write each table's first base (empty unless given) and an empty commit log."""
         initial = initial or {}
         for name, spec in self.tables.items():
             base = initial.get(name)
             if base is None:
                 base = self.spark.createDataFrame([], spec.schema)
-            base.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(self._path(name, "base"))
-        marker_schema = T.StructType([T.StructField("committed_at", T.TimestampType())])
-        self.spark.createDataFrame([], marker_schema).write.mode("overwrite").parquet(self._path("_commits"))
+            self._write_base(name, base, 0)
+        self._write_generation(0, -1)
         return self
 
+    def _write_base(self, name: str, rows: DataFrame, gen: int) -> None:
+        """The generation's base, and its empty changes folder so readers always find one."""
+        spec = self.tables[name]
+        rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(self._path(name, f"gen={gen}", "base"))
+        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
+            self._path(name, f"gen={gen}", "changes")
+        )
+
+    def _write_generation(self, gen: int, upto: int) -> None:
+        self.spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").parquet(
+            self._path("_generations", f"gen={gen}")
+        )
+        self.spark.createDataFrame([], _MARKER_SCHEMA).write.mode("overwrite").parquet(
+            self._path("_commits", f"gen={gen}")
+        )
+        self._gen = (gen, upto)
+        self._batches_in_gen = 0
+
+    def generation(self) -> tuple[int, int]:
+        """The newest complete generation and the last batch folded into its bases."""
+        if self._gen is None:
+            row = (
+                self.spark.read.schema(_GENERATION_SCHEMA).parquet(self._path("_generations"))
+                .orderBy(F.col("gen").desc()).first()
+            )
+            self._gen = (row["gen"], row["upto"])
+        return self._gen
+
+    # ---- commits ------------------------------------------------------------------------
+
     def committed_batches(self) -> DataFrame:
-        """Committed batch ids."""
-        schema = T.StructType([
-            T.StructField("committed_at", T.TimestampType()),
-            T.StructField(_BATCH, T.LongType()),
-        ])
-        return self.spark.read.schema(schema).parquet(self._path("_commits")).select(_BATCH)
+        """Batch ids committed in the current generation."""
+        gen, _ = self.generation()
+        schema = T.StructType(_MARKER_SCHEMA.fields + [T.StructField(_BATCH, T.LongType())])
+        return self.spark.read.schema(schema).parquet(self._path("_commits", f"gen={gen}")).select(_BATCH)
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether the batch is committed.
@@ -81,9 +126,12 @@ class CommitStore:
         to date by its own commits, so a running query, whose batch ids only
         grow, answers without listing the log; older ids are looked up.
         """
+        _, upto = self.generation()
+        if batch_id <= upto:
+            return True
         if self._latest is None:
             latest = self.committed_batches().agg(F.max(_BATCH)).first()[0]
-            self._latest = -1 if latest is None else latest
+            self._latest = upto if latest is None else latest
         if batch_id > self._latest:
             return False
         return bool(self.committed_batches().where(F.col(_BATCH) == batch_id).limit(1).collect())
@@ -96,38 +144,47 @@ class CommitStore:
         """
         if self.is_committed(batch_id):
             return False
+        gen, _ = self.generation()
         for name, rows in changes.items():
             spec = self.tables[name]
-            target = self._path(name, "changes", f"{_BATCH}={batch_id}")
+            target = self._path(name, f"gen={gen}", "changes", f"{_BATCH}={batch_id}")
             rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(target)
         self._write_marker(batch_id)
         self._latest = max(self._latest, batch_id)
+        self._batches_in_gen += 1
+        if self._batches_in_gen >= self.compact_every:
+            self.compact()
         return True
 
     def _write_marker(self, batch_id: int) -> None:
-        marker = self.spark.createDataFrame(
-            [(_dt.datetime.now(_dt.timezone.utc),)], "committed_at timestamp"
-        )
-        marker.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", f"{_BATCH}={batch_id}"))
+        gen, _ = self.generation()
+        marker = self.spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc),)], _MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", f"gen={gen}", f"{_BATCH}={batch_id}"))
+
+    def compact(self) -> None:
+        """Fold every committed batch into the bases of a new generation."""
+        gen, upto = self.generation()
+        latest = self._latest if self._latest is not None else upto
+        for name in self.tables:
+            self._write_base(name, self.read(name), gen + 1)
+        self._write_generation(gen + 1, latest)
+
+    # ---- reads --------------------------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
-        """The table's current content: base rows overridden, per key, by the latest committed batch."""
+        """The table's current content: the generation's base overridden, per key, by later batches."""
         spec = self.tables[name]
         cols = spec.schema.fieldNames()
+        gen, _ = self.generation()
         base = (
-            self.spark.read.schema(spec.schema).parquet(self._path(name, "base"))
+            self.spark.read.schema(spec.schema).parquet(self._path(name, f"gen={gen}", "base"))
             .withColumn(_BATCH, F.lit(-1).cast("long"))
         )
         change_schema = T.StructType(spec.schema.fields + [T.StructField(_BATCH, T.LongType())])
-        try:
-            changes = self.spark.read.schema(change_schema).parquet(self._path(name, "changes"))
-            changes = changes.join(self.committed_batches(), _BATCH, "left_semi")
-            rows = base.unionByName(changes.select(*cols, _BATCH))
-        except AnalysisException:
-            rows = base
+        changes = self.spark.read.schema(change_schema).parquet(self._path(name, f"gen={gen}", "changes"))
+        committed = changes.join(self.committed_batches(), _BATCH, "left_semi")
+        rows = base.unionByName(committed.select(*cols, _BATCH))
         if not spec.values:
             return rows.select(*cols).distinct()
-        latest = rows.groupBy(*spec.key).agg(
-            F.max_by(F.struct(*spec.values), F.col(_BATCH)).alias("_latest")
-        )
+        latest = rows.groupBy(*spec.key).agg(F.max_by(F.struct(*spec.values), F.col(_BATCH)).alias("_latest"))
         return latest.select(*[F.col(c) if c in spec.key else F.col(f"_latest.{c}") for c in cols])

@@ -70,3 +70,38 @@ def test_interrupted_commit_is_invisible_then_completed_by_replay(spark, scratch
     assert store.commit(4, {"totals": rows, "flagged": spark.createDataFrame([("u9",)], UID_SCHEMA)})
     assert ("p9", "d9", 3) in _totals(store)
     assert "u9" in {r.uid for r in store.read("flagged").collect()}
+
+
+def test_compaction_keeps_content_and_replays_skip(spark, scratch):
+    base = {"totals": spark.createDataFrame([("p1", "d1", 5)], REGION_TOTALS_SCHEMA)}
+    store = CommitStore(spark, os.path.join(scratch, "compacting"), SPECS, compact_every=2).create(base)
+    for b in range(5):
+        rows = spark.createDataFrame([("p1", "d1", 10 + b), (f"q{b}", "d1", b)], REGION_TOTALS_SCHEMA)
+        assert store.commit(b, {"totals": rows})
+    assert store.generation() == (2, 3)
+    expected = [("p1", "d1", 14)] + [(f"q{b}", "d1", b) for b in range(5)]
+    assert _totals(store) == sorted(expected)
+    stale = spark.createDataFrame([("p1", "d1", 0)], REGION_TOTALS_SCHEMA)
+    assert not store.commit(1, {"totals": stale})   # folded into a base: still skipped
+    assert not store.commit(4, {"totals": stale})   # committed in the current generation
+    reopened = CommitStore(spark, os.path.join(scratch, "compacting"), SPECS, compact_every=2)
+    assert _totals(reopened) == sorted(expected)
+    assert not reopened.commit(4, {"totals": stale})
+    assert reopened.commit(5, {"totals": stale})
+    assert ("p1", "d1", 0) in _totals(reopened)
+
+
+def test_interrupted_compaction_is_invisible(spark, scratch, monkeypatch):
+    store = CommitStore(spark, os.path.join(scratch, "c2"), SPECS, compact_every=100).create()
+    store.commit(0, {"totals": spark.createDataFrame([("p1", "d1", 1)], REGION_TOTALS_SCHEMA)})
+
+    def crash(gen, upto):
+        raise RuntimeError("stopped before the generation marker")
+
+    monkeypatch.setattr(store, "_write_generation", crash)
+    with pytest.raises(RuntimeError):
+        store.compact()
+    monkeypatch.undo()
+    reader = CommitStore(spark, os.path.join(scratch, "c2"), SPECS)
+    assert reader.generation() == (0, -1)
+    assert _totals(reader) == [("p1", "d1", 1)]
