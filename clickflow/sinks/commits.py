@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,20 +85,22 @@ class CommitStore:
         return self
 
     def _write_base(self, name: str, rows: DataFrame, gen: int) -> None:
-        """The generation's base, and its empty changes folder so readers always find one."""
         spec = self.tables[name]
         rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(self._path(name, f"gen={gen}", "base"))
-        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
-            self._path(name, f"gen={gen}", "changes")
-        )
+
+    def _read(self, schema: T.StructType, *parts: object) -> DataFrame:
+        """Parquet rows under a folder; none when no batch has written it yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(self._path(*parts))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def _write_generation(self, gen: int, upto: int) -> None:
         self.spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").parquet(
             self._path("_generations", f"gen={gen}")
         )
-        self.spark.createDataFrame([], _MARKER_SCHEMA).write.mode("overwrite").parquet(
-            self._path("_commits", f"gen={gen}")
-        )
         self._gen = (gen, upto)
         self._batches_in_gen = 0
 
@@ -117,7 +120,7 @@ class CommitStore:
         """Batch ids committed in the current generation."""
         gen, _ = self.generation()
         schema = T.StructType(_MARKER_SCHEMA.fields + [T.StructField(_BATCH, T.LongType())])
-        return self.spark.read.schema(schema).parquet(self._path("_commits", f"gen={gen}")).select(_BATCH)
+        return self._read(schema, "_commits", f"gen={gen}").select(_BATCH)
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether the batch is committed.
@@ -181,7 +184,7 @@ class CommitStore:
             .withColumn(_BATCH, F.lit(-1).cast("long"))
         )
         change_schema = T.StructType(spec.schema.fields + [T.StructField(_BATCH, T.LongType())])
-        changes = self.spark.read.schema(change_schema).parquet(self._path(name, f"gen={gen}", "changes"))
+        changes = self._read(change_schema, name, f"gen={gen}", "changes")
         committed = changes.join(self.committed_batches(), _BATCH, "left_semi")
         rows = base.unionByName(committed.select(*cols, _BATCH))
         if not spec.values:
