@@ -104,8 +104,8 @@ def orders_by_region(
 
 def recent_day(dt: Column, as_of: _dt.date | None, max_age_days: int, tz: str = APP_TIME_ZONE) -> Column:
     """True for days at most `max_age_days` before `as_of`; later days always pass."""
-    reference = F.lit(as_of) if as_of is not None else local_today(tz)
-    return days_old(dt, reference) <= max_age_days
+    as_of_day = F.lit(as_of) if as_of is not None else local_today(tz)
+    return days_old(dt, as_of_day) <= max_age_days
 
 
 def orders_by_region_from_rows(events: DataFrame, lookup: RegionLookup) -> DataFrame:

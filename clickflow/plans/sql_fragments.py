@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference statements of the jobs.
+"""DuckDB SQL fragments shared by the expected-result statements of the jobs.
 
-The reference statements restate each job's result in plain SQL over the
+The statements restate each job's result in plain SQL over the
 same tables (registered as views under their table names).  Tests run them
 in DuckDB and compare with the Spark jobs.  They are written for clarity,
 not speed: range lookups use `BETWEEN` joins and de-duplication a window.

@@ -116,7 +116,7 @@ def insert_flagged_users(spark: SparkSession, tables_dir: str, store_path: str |
     return store.read("unpayment_record")
 
 
-# Reference statements (DuckDB, tables as views) restating each job's result.
+# Expected results as DuckDB SQL over the same tables (registered as views), used by the tests.
 
 ORDERS_BY_REGION_BATCH_SQL = f"""
 WITH {sql_fragments.labelled_orders()}

@@ -109,7 +109,7 @@ def abnormal_order_users_history(spark: SparkSession, tables_dir: str, min_visit
     return monitors.order_page_days_from_rows(_events(spark, tables_dir), members, min_visits)
 
 
-# Reference statements (DuckDB, tables as views) restating each report's result.
+# Expected results as DuckDB SQL over the same tables (registered as views), used by the tests.
 
 STUDY_FEEDBACK_SQL = """
 SELECT count(DISTINCT CASE WHEN event_key = 'startVideo' THEN uid END) AS watch_video_count,

@@ -1,4 +1,4 @@
-"""Reports without an exact reference statement, checked against exact counts."""
+"""Reports without exact expected-result SQL, checked against exact counts."""
 
 import os
 
