@@ -139,3 +139,25 @@ def new_users_by_channel_all_days(events: DataFrame) -> DataFrame:
         .groupBy("dt", "channel")
         .agg(F.count(F.lit(1)).alias("new_user_count"))
     )
+
+
+def first_seen_on(day_rows: DataFrame, known_users: DataFrame, day: str) -> DataFrame:
+    """The day's users not among `known_users`: new rows `(uid, first_dt)` of a first-seen table.
+
+    `known_users` holds the uids first seen before `day`, one row each, so the
+    anti join compares the day's distinct users with the user base instead of
+    with every earlier event.
+    """
+    today = day_rows.where(F.col("dt") == F.lit(day)).select("uid").distinct()
+    return today.join(known_users.select("uid"), "uid", "left_anti").withColumn("first_dt", F.lit(day))
+
+
+def new_users_by_channel_from_first_seen(day_rows: DataFrame, first_seen: DataFrame, day: str) -> DataFrame:
+    """`new_users_by_channel` for `day` from a first-seen table instead of the full history."""
+    channels = day_rows.where(F.col("dt") == F.lit(day)).select("uid", "channel").distinct()
+    new_uids = first_seen.where(F.col("first_dt") == F.lit(day)).select("uid")
+    return (
+        channels.join(new_uids, "uid", "left_semi")
+        .groupBy("channel")
+        .agg(F.count(F.lit(1)).alias("new_user_count"))
+    )

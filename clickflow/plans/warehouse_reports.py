@@ -7,6 +7,7 @@ The default days are those of the sample schedule over March 2024; pass
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.operators import geo, monitors, privacy, reports
 from clickflow.plans import sql_fragments
@@ -64,6 +65,52 @@ def first_seen_day_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.first_seen_days(_events(spark, tables_dir))
 
 
+FIRST_SEEN_SCHEMA = "uid string, first_dt string"
+
+
+def build_first_seen(spark: SparkSession, events: DataFrame, path: str, before: str | None = None) -> None:
+    """Write the first-seen table (`uid, first_dt`, partitioned by `first_dt`) from the history.
+
+    With `before`, only days earlier than it are used; later days are then
+    added one at a time with `add_first_seen_day`.
+    """
+    history = events.where(F.col("dt") < F.lit(before)) if before else events
+    first = history.groupBy("uid").agg(F.min("dt").alias("first_dt"))
+    first.hint("rebalance", "first_dt").write.mode("overwrite").partitionBy("first_dt").parquet(path)
+
+
+def add_first_seen_day(spark: SparkSession, events: DataFrame, path: str, day: str) -> None:
+    """Add the users first seen on `day`; rerunning a day replaces only its own partition.
+
+    Reads the day's rows and the users first seen before it, never the event history.
+    """
+    table = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(path)
+    known = table.where(F.col("first_dt") < F.lit(day))
+    fresh = reports.first_seen_on(events, known, day)
+    (
+        fresh.select("uid", "first_dt").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("first_dt").parquet(path)
+    )
+
+
+def new_users_by_channel_incremental(
+    spark: SparkSession, tables_dir: str, day: str = "20240310", first_seen_path: str | None = None
+) -> DataFrame:
+    """New users per channel on `day`, kept up with a first-seen table.
+
+    A daily schedule passes a maintained `first_seen_path`; the run then
+    reads only `day`'s rows and the first-seen table.  Without one, the table
+    is first built from the days before `day` in a fresh folder.
+    """
+    events = _events(spark, tables_dir)
+    if first_seen_path is None:
+        first_seen_path = new_run_dir(spark, "first_seen")
+        build_first_seen(spark, events, first_seen_path, before=day)
+    add_first_seen_day(spark, events, first_seen_path, day)
+    first_seen = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(first_seen_path)
+    return reports.new_users_by_channel_from_first_seen(events, first_seen, day)
+
+
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users and rows per day."""
     return reports.daily_active_users(_events(spark, tables_dir))
@@ -152,6 +199,8 @@ FROM user_behavior b JOIN first f ON b.uid = f.uid AND b.dt = f.first_dt
 GROUP BY b.dt, b.channel
 """
 
+NEW_USERS_BY_CHANNEL_INCREMENTAL_SQL = NEW_USERS_BY_CHANNEL_SQL
+
 NEW_USERS_ON_DAY_SQL = """
 SELECT t.uid, count(*) AS rows_on_day
 FROM user_behavior t
