@@ -104,6 +104,16 @@ class CommitStore:
         self._gen = (gen, upto)
         self._batches_in_gen = 0
 
+    def exists(self) -> bool:
+        """Whether the store has been created at its root."""
+        try:
+            self.generation()
+            return True
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return False
+
     def generation(self) -> tuple[int, int]:
         """The newest complete generation and the last batch folded into its bases."""
         if self._gen is None:
