@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickflow.plans import monitor_runs, topic_reports, warehouse_reports
+from clickflow.plans import log_cleaning, monitor_runs, topic_reports, warehouse_reports
 from clickflow.operators.cleaning import clean_events
 from clickflow.schema import LOG_LINES_SCHEMA
 from clickflow.sources.logs import read_log_files
@@ -51,3 +51,5 @@ def test_raw_log_files_clean_like_the_table(spark, scratch):
     from_table = clean_events(table).collect()
     assert sorted(map(tuple, from_files)) == sorted(map(tuple, from_table))
     assert len(from_files) == 2
+    written = log_cleaning.clean_log_files(spark, path, os.path.join(scratch, "days")).collect()
+    assert sorted(map(tuple, written)) == sorted(map(tuple, from_table))
