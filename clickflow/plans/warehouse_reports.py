@@ -76,7 +76,7 @@ def build_first_seen(spark: SparkSession, events: DataFrame, path: str, before:
     """
     history = events.where(F.col("dt") < F.lit(before)) if before else events
     first = history.groupBy("uid").agg(F.min("dt").alias("first_dt"))
-    first.hint("rebalance", "first_dt").write.mode("overwrite").partitionBy("first_dt").parquet(path)
+    first.hint("rebalance", "first_dt").write.mode("errorifexists").partitionBy("first_dt").parquet(path)
 
 
 def add_first_seen_day(spark: SparkSession, events: DataFrame, path: str, day: str) -> None:
@@ -127,7 +127,11 @@ def unmasked_phone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_behavior_phones(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Rewrite the table by day partition with every phone masked; returns the rewritten table."""
+    """Write the table again, partitioned by day, with every phone masked; returns the new table.
+
+    The masked table goes to a new location (`table_path`, which must not
+    exist); pointing readers at it replaces the old version without deleting it.
+    """
     target = table_path or new_run_dir(spark, "masked_user_behavior")
     write_warehouse(privacy.mask_behavior_phones(_events(spark, tables_dir)), target)
     return read_warehouse(spark, target)

@@ -6,23 +6,26 @@ were.  Plain Parquet cannot update rows in place, so each table is kept as a
 base snapshot plus the change rows of every committed batch; reading a table
 takes, per key, the row of the latest committed batch.
 
-    <root>/_generations/gen=<g>/                   written last: generation g is complete
-    <root>/<table>/gen=<g>/base/                   content through the generation's first batch
-    <root>/<table>/gen=<g>/changes/batch_id=<n>/   rows batch n upserts into the table
-    <root>/_commits/gen=<g>/batch_id=<n>/          written last: batch n is committed
-
-A batch becomes visible only when its commit marker exists, so a crash
-between writing changes and the marker leaves nothing half-applied; the
-replay of a committed batch is skipped, and the replay of an uncommitted one
-rewrites the same change files.  Every `compact_every` batches the current
-content is folded into the base of a new generation, so readers list only
-the batches since then however long a monitor runs.  Old generations are
-left in place for the operator's retention policy.
+    <root>/_generations/gen=<g>/attempt=<a>/                  written last: generation g is complete
+    <root>/<table>/gen=<g>/base/attempt=<a>/                  content when generation g began
+    <root>/<table>/gen=<g>/changes/batch_id=<n>/attempt=<a>/  rows batch n upserts into the table
+    <root>/_commits/gen=<g>/batch_id=<n>/attempt=<a>/         written last: batch n is committed
+
+Every write goes to a new folder named by a fresh attempt id, and markers
+name the attempt that counts, so nothing is ever overwritten or deleted: a
+crash between writing changes and the marker leaves an attempt nobody
+reads, the replay of an uncommitted batch writes a new attempt, and the
+replay of a committed batch is skipped.  Every `compact_every` batches the
+current content is folded into the base of a new generation, so readers
+list only the batches since then however long a monitor runs.  Old
+generations and abandoned attempts are left for the operator's retention
+policy.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -31,10 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BATCH = "batch_id"
-_MARKER_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampType())])
+_ATTEMPT = "attempt"
+_MARKER_SCHEMA = T.StructType([
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField(_BATCH, T.LongType()),
+    T.StructField(_ATTEMPT, T.StringType()),
+])
 _GENERATION_SCHEMA = T.StructType([
     T.StructField("upto", T.LongType()),
     T.StructField("gen", T.LongType()),
+    T.StructField(_ATTEMPT, T.StringType()),
 ])
 
 
@@ -50,6 +59,13 @@ class TableSpec:
         return [f.name for f in self.schema.fields if f.name not in self.key]
 
 
+@dataclass(frozen=True)
+class Generation:
+    number: int
+    upto: int      # last batch folded into the generation's bases (-1 for none)
+    attempt: str   # the attempt whose bases count
+
+
 class CommitStore:
     """Several keyed tables that change together, one committed batch at a time.
 
@@ -64,32 +80,15 @@ class CommitStore:
         self.root = root.rstrip("/")
         self.tables = dict(tables)
         self.compact_every = compact_every
-        self._gen: tuple[int, int] | None = None      # (generation, last batch folded into its base)
-        self._latest: int | None = None               # newest committed batch id
+        self._gen: Generation | None = None
+        self._latest: int | None = None      # newest committed batch id
         self._batches_in_gen = 0
 
     def _path(self, *parts: object) -> str:
         return "/".join([self.root, *map(str, parts)])
 
-    # ---- layout -------------------------------------------------------------------------
-
-    def create(self, initial: dict[str, DataFrame] | None = None) -> "CommitStore":
-        """Write each table's first base (empty unless given) and an empty commit log."""
-        initial = initial or {}
-        for name, spec in self.tables.items():
-            base = initial.get(name)
-            if base is None:
-                base = self.spark.createDataFrame([], spec.schema)
-            self._write_base(name, base, 0)
-        self._write_generation(0, -1)
-        return self
-
-    def _write_base(self, name: str, rows: DataFrame, gen: int) -> None:
-        spec = self.tables[name]
-        rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(self._path(name, f"gen={gen}", "base"))
-
     def _read(self, schema: T.StructType, *parts: object) -> DataFrame:
-        """Parquet rows under a folder; none when no batch has written it yet."""
+        """Parquet rows under a folder; none when nothing has been written there yet."""
         try:
             return self.spark.read.schema(schema).parquet(self._path(*parts))
         except AnalysisException as exc:
@@ -97,40 +96,71 @@ class CommitStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _write_generation(self, gen: int, upto: int) -> None:
-        self.spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").parquet(
-            self._path("_generations", f"gen={gen}")
-        )
-        self._gen = (gen, upto)
-        self._batches_in_gen = 0
+    @staticmethod
+    def _write_new(rows: DataFrame, path: str) -> None:
+        rows.write.mode("errorifexists").parquet(path)
+
+    # ---- generations ----------------------------------------------------------------------
 
     def exists(self) -> bool:
         """Whether the store has been created at its root."""
         try:
             self.generation()
             return True
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        except LookupError:
             return False
 
-    def generation(self) -> tuple[int, int]:
-        """The newest complete generation and the last batch folded into its bases."""
+    def create(self, initial: dict[str, DataFrame] | None = None) -> "CommitStore":
+        """Write each table's first base (empty unless given); the root must be new."""
+        if self.exists():
+            raise FileExistsError(f"a commit store already exists at {self.root}")
+        initial = initial or {}
+        attempt = uuid.uuid4().hex
+        for name, spec in self.tables.items():
+            base = initial.get(name)
+            if base is None:
+                base = self.spark.createDataFrame([], spec.schema)
+            self._write_base(name, base, 0, attempt)
+        self._write_generation(Generation(0, -1, attempt))
+        return self
+
+    def _write_base(self, name: str, rows: DataFrame, gen: int, attempt: str) -> None:
+        spec = self.tables[name]
+        self._write_new(rows.select(*spec.schema.fieldNames()), self._path(name, f"gen={gen}", "base", f"{_ATTEMPT}={attempt}"))
+
+    def _write_generation(self, gen: Generation) -> None:
+        marker = self.spark.createDataFrame([(gen.upto,)], "upto long").coalesce(1)
+        self._write_new(marker, self._path("_generations", f"gen={gen.number}", f"{_ATTEMPT}={gen.attempt}"))
+        self._gen = gen
+        self._batches_in_gen = 0
+
+    def generation(self) -> Generation:
+        """The newest complete generation."""
         if self._gen is None:
             row = (
-                self.spark.read.schema(_GENERATION_SCHEMA).parquet(self._path("_generations"))
-                .orderBy(F.col("gen").desc()).first()
+                self._read(_GENERATION_SCHEMA, "_generations")
+                .orderBy(F.col("gen").desc(), F.col(_ATTEMPT)).first()
             )
-            self._gen = (row["gen"], row["upto"])
+            if row is None:
+                raise LookupError(f"no commit store at {self.root}")
+            self._gen = Generation(row["gen"], row["upto"], row[_ATTEMPT])
         return self._gen
 
-    # ---- commits ------------------------------------------------------------------------
+    def compact(self) -> None:
+        """Fold every committed batch into the bases of a new generation."""
+        gen = self.generation()
+        latest = self._latest if self._latest is not None else gen.upto
+        attempt = uuid.uuid4().hex
+        for name in self.tables:
+            self._write_base(name, self.read(name), gen.number + 1, attempt)
+        self._write_generation(Generation(gen.number + 1, latest, attempt))
+
+    # ---- commits ----------------------------------------------------------------------------
 
     def committed_batches(self) -> DataFrame:
-        """Batch ids committed in the current generation."""
-        gen, _ = self.generation()
-        schema = T.StructType(_MARKER_SCHEMA.fields + [T.StructField(_BATCH, T.LongType())])
-        return self._read(schema, "_commits", f"gen={gen}").select(_BATCH)
+        """`batch_id, attempt` of the batches committed in the current generation."""
+        gen = self.generation()
+        return self._read(_MARKER_SCHEMA, "_commits", f"gen={gen.number}").select(_BATCH, _ATTEMPT)
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether the batch is committed.
@@ -139,12 +169,12 @@ class CommitStore:
         to date by its own commits, so a running query, whose batch ids only
         grow, answers without listing the log; older ids are looked up.
         """
-        _, upto = self.generation()
-        if batch_id <= upto:
+        gen = self.generation()
+        if batch_id <= gen.upto:
             return True
         if self._latest is None:
             latest = self.committed_batches().agg(F.max(_BATCH)).first()[0]
-            self._latest = upto if latest is None else latest
+            self._latest = gen.upto if latest is None else latest
         if batch_id > self._latest:
             return False
         return bool(self.committed_batches().where(F.col(_BATCH) == batch_id).limit(1).collect())
@@ -157,45 +187,42 @@ class CommitStore:
         """
         if self.is_committed(batch_id):
             return False
-        gen, _ = self.generation()
+        gen = self.generation()
+        attempt = uuid.uuid4().hex
         for name, rows in changes.items():
             spec = self.tables[name]
-            target = self._path(name, f"gen={gen}", "changes", f"{_BATCH}={batch_id}")
-            rows.select(*spec.schema.fieldNames()).write.mode("overwrite").parquet(target)
-        self._write_marker(batch_id)
+            target = self._path(name, f"gen={gen.number}", "changes", f"{_BATCH}={batch_id}", f"{_ATTEMPT}={attempt}")
+            self._write_new(rows.select(*spec.schema.fieldNames()), target)
+        self._write_marker(batch_id, attempt)
         self._latest = max(self._latest, batch_id)
         self._batches_in_gen += 1
         if self._batches_in_gen >= self.compact_every:
             self.compact()
         return True
 
-    def _write_marker(self, batch_id: int) -> None:
-        gen, _ = self.generation()
-        marker = self.spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc),)], _MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", f"gen={gen}", f"{_BATCH}={batch_id}"))
+    def _write_marker(self, batch_id: int, attempt: str) -> None:
+        gen = self.generation()
+        marker = self.spark.createDataFrame(
+            [(_dt.datetime.now(_dt.timezone.utc),)], "committed_at timestamp"
+        ).coalesce(1)
+        self._write_new(marker, self._path("_commits", f"gen={gen.number}", f"{_BATCH}={batch_id}", f"{_ATTEMPT}={attempt}"))
 
-    def compact(self) -> None:
-        """Fold every committed batch into the bases of a new generation."""
-        gen, upto = self.generation()
-        latest = self._latest if self._latest is not None else upto
-        for name in self.tables:
-            self._write_base(name, self.read(name), gen + 1)
-        self._write_generation(gen + 1, latest)
-
-    # ---- reads --------------------------------------------------------------------------
+    # ---- reads --------------------------------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
         """The table's current content: the generation's base overridden, per key, by later batches."""
         spec = self.tables[name]
         cols = spec.schema.fieldNames()
-        gen, _ = self.generation()
+        gen = self.generation()
         base = (
-            self.spark.read.schema(spec.schema).parquet(self._path(name, f"gen={gen}", "base"))
+            self._read(spec.schema, name, f"gen={gen.number}", "base", f"{_ATTEMPT}={gen.attempt}")
             .withColumn(_BATCH, F.lit(-1).cast("long"))
         )
-        change_schema = T.StructType(spec.schema.fields + [T.StructField(_BATCH, T.LongType())])
-        changes = self._read(change_schema, name, f"gen={gen}", "changes")
-        committed = changes.join(self.committed_batches(), _BATCH, "left_semi")
+        change_schema = T.StructType(
+            spec.schema.fields + [T.StructField(_BATCH, T.LongType()), T.StructField(_ATTEMPT, T.StringType())]
+        )
+        changes = self._read(change_schema, name, f"gen={gen.number}", "changes")
+        committed = changes.join(self.committed_batches(), [_BATCH, _ATTEMPT], "left_semi")
         rows = base.unionByName(committed.select(*cols, _BATCH))
         if not spec.values:
             return rows.select(*cols).distinct()

@@ -58,7 +58,7 @@ def test_interrupted_commit_is_invisible_then_completed_by_replay(spark, scratch
     store = _store(spark, scratch)
     rows = spark.createDataFrame([("p9", "d9", 3)], REGION_TOTALS_SCHEMA)
 
-    def crash(batch_id):
+    def crash(batch_id, attempt):
         raise RuntimeError("stopped before the commit marker")
 
     monkeypatch.setattr(store, "_write_marker", crash)
@@ -78,7 +78,7 @@ def test_compaction_keeps_content_and_replays_skip(spark, scratch):
     for b in range(5):
         rows = spark.createDataFrame([("p1", "d1", 10 + b), (f"q{b}", "d1", b)], REGION_TOTALS_SCHEMA)
         assert store.commit(b, {"totals": rows})
-    assert store.generation() == (2, 3)
+    assert (store.generation().number, store.generation().upto) == (2, 3)
     expected = [("p1", "d1", 14)] + [(f"q{b}", "d1", b) for b in range(5)]
     assert _totals(store) == sorted(expected)
     stale = spark.createDataFrame([("p1", "d1", 0)], REGION_TOTALS_SCHEMA)
@@ -95,7 +95,7 @@ def test_interrupted_compaction_is_invisible(spark, scratch, monkeypatch):
     store = CommitStore(spark, os.path.join(scratch, "c2"), SPECS, compact_every=100).create()
     store.commit(0, {"totals": spark.createDataFrame([("p1", "d1", 1)], REGION_TOTALS_SCHEMA)})
 
-    def crash(gen, upto):
+    def crash(generation):
         raise RuntimeError("stopped before the generation marker")
 
     monkeypatch.setattr(store, "_write_generation", crash)
@@ -103,5 +103,12 @@ def test_interrupted_compaction_is_invisible(spark, scratch, monkeypatch):
         store.compact()
     monkeypatch.undo()
     reader = CommitStore(spark, os.path.join(scratch, "c2"), SPECS)
-    assert reader.generation() == (0, -1)
+    assert (reader.generation().number, reader.generation().upto) == (0, -1)
     assert _totals(reader) == [("p1", "d1", 1)]
+
+
+def test_a_store_is_created_once(spark, scratch):
+    root = os.path.join(scratch, "once")
+    CommitStore(spark, root, SPECS).create()
+    with pytest.raises(FileExistsError):
+        CommitStore(spark, root, SPECS).create()
