@@ -90,13 +90,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         if args.command == "orders":
             store = order_totals.totals_store(spark, sink)
             if not store.exists():
-                store.create({order_totals.TOTALS: read_table(spark, args.tables_dir, "vip_increment_analysis")})
+                store.create({
+                    order_totals.TOTALS: read_table(spark, args.tables_dir, "vip_increment_analysis"),
+                    order_totals.PROGRESS: read_table(spark, args.tables_dir, "topic_offset"),
+                })
             lookup = RegionLookup.build(read_table(spark, args.tables_dir, "ip_ranges"))
             query = order_totals.start_order_monitor(messages, lookup, store, checkpoint, query_name="order_totals")
         else:
             store = order_page.flagged_store(spark, sink)
             if not store.exists():
-                store.create({order_page.FLAGGED: read_table(spark, args.tables_dir, "unpayment_record")})
+                store.create({
+                    order_page.FLAGGED: read_table(spark, args.tables_dir, "unpayment_record"),
+                    order_page.PROGRESS: read_table(spark, args.tables_dir, "topic_offset"),
+                })
             query = order_page.start_order_page_monitor(
                 messages, lambda: read_table(spark, args.tables_dir, "vip_users"), store, checkpoint,
                 query_name="order_page_bursts",
