@@ -41,7 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     clean = sub.add_parser("clean", help="clean raw log files into day files")
     clean.add_argument("input")
     clean.add_argument("output")
-    clean.add_argument("--files-per-day", type=int, default=1)
+    clean.add_argument(
+        "--files-per-day", type=int, default=0, help="files per day; 0 (default) sizes them automatically"
+    )
     clean.add_argument("--strict", action="store_true", help="fail on any malformed number")
     load = sub.add_parser("load", help="replace warehouse days with cleaned day files")
     load.add_argument("day_files")
