@@ -8,7 +8,6 @@ import pytest
 
 from clickflow.operators import cleaning, reports
 from clickflow.plans import log_cleaning, topic_reports, warehouse_reports
-from clickflow.sinks.day_files import lay_out_by_day
 from clickflow.sinks.warehouse import read_warehouse, write_warehouse
 from clickflow.sources.tables import read_table
 
@@ -48,8 +47,9 @@ def test_day_filter_prunes_warehouse_partitions(spark, tables_dir, scratch):
     assert "ReadSchema: struct<uid:string,video_length:int,start_video_time:bigint," in plan
 
 
-def test_cleaning_shuffles_once(spark, tables_dir):
-    records, layout = lay_out_by_day(cleaning.masked_records(read_table(spark, tables_dir, "log_lines")))
-    plan = _plan(cleaning.keep_first_per_key(records, layout=layout))
+def test_cleaning_combines_copies_before_shuffling(spark, tables_dir):
+    plan = _plan(cleaning.clean_events(read_table(spark, tables_dir, "log_lines")))
     assert plan.count("Exchange") == 1
+    exchange = plan.index("Exchange")
+    assert "partial_min" in plan[exchange:]  # map-side combine below the shuffle
     assert plan.count("split(") == 1  # each line is split once
