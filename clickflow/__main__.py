@@ -27,6 +27,7 @@ from clickflow.sinks.warehouse import replace_day_partitions
 from clickflow.sources.tables import read_table
 from clickflow.sources.topics import kafka_messages, kafka_starting_offsets, landed_messages
 from clickflow.streaming import order_page, order_totals
+from clickflow.streaming.lifecycle import stop_on_termination
 
 REPORTS = {
     "study_feedback": warehouse_reports.study_feedback,
@@ -109,6 +110,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
                 messages, lambda: read_table(spark, args.tables_dir, "vip_users"), store, checkpoint,
                 query_name="order_page_bursts",
             )
+        stop_on_termination(query)
         query.awaitTermination()
 
 
