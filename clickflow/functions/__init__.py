@@ -9,9 +9,10 @@ from clickflow.functions.records import (
     record_columns,
     record_is_valid,
     field,
+    with_fields,
 )
 
 __all__ = [
     "local_day", "days_old", "local_today", "ipv4_number", "mask_phone", "has_unmasked_phone",
-    "split_fields", "strict_integer", "record_columns", "record_is_valid", "field",
+    "split_fields", "strict_integer", "record_columns", "record_is_valid", "field", "with_fields",
 ]
