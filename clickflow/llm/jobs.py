@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import packing, piece_encoding, quality, token_counts
+from clickflow.llm import packing, personal_data, piece_encoding, quality, token_counts
 from clickflow.sources.tables import table_path
 
 
@@ -56,3 +56,28 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, a digest and the places of the personal data in every document."""
+    found = personal_data.find_personal_data(spark, read(spark, tables_dir, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
+        joined(F.array_sort(F.concat("known", "discovered"), _by_start)).alias("spans"),
+    )
+
+
+def _by_start(a, b):
+    """Orders spans by start; spans that start together keep the order of their kinds."""
+    rank = F.create_map(*[F.lit(x) for i, k in enumerate((*personal_data.KINDS, "identifier")) for x in (k, i)])
+    place = lambda s: s["start"] * 10 + rank[s["kind"]]
+    return F.signum(place(a) - place(b)).cast("int")
