@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 SLICE_CHARS = 4_000_000
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
+def text_slices(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive slices that keep to `SLICE_CHARS`."""
     start, size = 0, 0
     for i, text in enumerate(texts):
         if size and size + len(text) > SLICE_CHARS:
@@ -50,7 +51,7 @@ def add_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(len(kept)).to_pylist()
-            for start, end in _slices(texts):
+            for start, end in text_slices(texts):
                 old = [batch.column(i).slice(start, end - start) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*old, *compute(texts[start:end])], names=names)
 

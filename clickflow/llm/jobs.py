@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import packing, personal_data, piece_encoding, quality, token_counts
+from clickflow.llm import near_duplicates, packing, personal_data, piece_encoding, quality, token_counts
 from clickflow.sources.tables import table_path
 
 
@@ -76,6 +76,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of near duplicates it belongs to."""
+    return near_duplicates.near_duplicate_classes(spark, read(spark, tables_dir, "documents"))
+
+
 def _by_start(a, b):
     """Orders spans by start; spans that start together keep the order of their kinds."""
     rank = F.create_map(*[F.lit(x) for i, k in enumerate((*personal_data.KINDS, "identifier")) for x in (k, i)])
