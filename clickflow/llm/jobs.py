@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import near_duplicates, packing, personal_data, piece_encoding, quality, token_counts
+from clickflow.llm import near_duplicates, nearest_vectors, packing, personal_data, piece_encoding, quality, token_counts
 from clickflow.sources.tables import table_path
 
 
@@ -81,6 +81,11 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(spark, read(spark, tables_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth id, searched among all."""
+    return nearest_vectors.nearest_vectors(spark, read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def _by_start(a, b):
     """Orders spans by start; spans that start together keep the order of their kinds."""
     rank = F.create_map(*[F.lit(x) for i, k in enumerate((*personal_data.KINDS, "identifier")) for x in (k, i)])
