@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import near_duplicates, nearest_vectors, packing, personal_data, piece_encoding, quality, token_counts
+from clickflow.llm import (
+    near_duplicates,
+    nearest_vectors,
+    packing,
+    page_text,
+    personal_data,
+    piece_encoding,
+    quality,
+    secrets,
+    token_counts,
+)
 from clickflow.sources.tables import table_path
 
 
@@ -62,17 +72,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest and the places of the personal data in every document."""
     found = personal_data.find_personal_data(spark, read(spark, tables_dir, "documents"))
 
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind):
         return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
 
     return found.select(
         "doc_id",
         *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
-        F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
-        joined(F.array_sort(F.concat("known", "discovered"), _by_start)).alias("spans"),
+        F.sha2(_places(F.col("known")), 256).alias("base_sha256"),
+        _places(F.array_sort(F.concat("known", "discovered"), _by_start)).alias("spans"),
     )
 
 
@@ -86,8 +93,34 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors.nearest_vectors(spark, read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, a digest and the places of the secrets in every document."""
+    found = secrets.find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.LEARNED)
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{k}") for k in secrets.KINDS],
+        F.sha2(_places(known), 256).alias("base_sha256"),
+        _places(F.col("secrets")).alias("spans"),
+    )
+
+
+def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _places(spans):
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def _by_start(a, b):
     """Orders spans by start; spans that start together keep the order of their kinds."""
     rank = F.create_map(*[F.lit(x) for i, k in enumerate((*personal_data.KINDS, "identifier")) for x in (k, i)])
-    place = lambda s: s["start"] * 10 + rank[s["kind"]]
-    return F.signum(place(a) - place(b)).cast("int")
+    return F.signum(a["start"] * 10 + rank[a["kind"]] - b["start"] * 10 - rank[b["kind"]]).cast("int")
