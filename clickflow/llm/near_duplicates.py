@@ -204,7 +204,9 @@ def near_duplicate_classes(
         .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
         .distinct()
     )
-    members = rows.select("row", "members").join(shared.select("node").distinct(), F.col("row") == F.col("node"), "left_semi")
+    # Merged at every size: whether the nodes could be broadcast would depend on how many there are.
+    met = shared.select("node").distinct().hint("merge")
+    members = rows.select("row", "members").join(met, F.col("row") == F.col("node"), "left_semi")
     bags_path = new_run_dir(spark, "near_duplicates")
     members.write.option("compression", "zstd").parquet(bags_path)
     bags = spark.read.parquet(bags_path)
