@@ -1,15 +1,16 @@
 """Command line: run the jobs with spark-submit or `python -m clickflow`.
 
     clean    INPUT OUTPUT [--files-per-day N] [--strict]   raw log files -> day files
-    load     DAY_FILES WAREHOUSE                           replace the loaded days
-    report   NAME TABLES_DIR [--day yyyyMMdd]              print a daily report
+    load     DAY_FILES WAREHOUSE [--replace]               merge cleaned days into the warehouse
+    report   NAME EVENTS --day yyyyMMdd                    print a daily report
     orders   TABLES_DIR CHECKPOINT (--kafka SERVERS --topics T,.. | --landing DIR)
     pages    TABLES_DIR CHECKPOINT (--kafka SERVERS --topics T,.. | --landing DIR)
 
 `orders` and `pages` run the two monitors until stopped; TABLES_DIR holds
 `ip_ranges`, `vip_users` and the tables that seed a new sink, which lives
-next to the checkpoint.  Without a checkpoint yet, Kafka reading starts from
-the positions stored in `topic_offset`.
+next to the checkpoint.  Without a checkpoint yet, Kafka is read from the earliest
+offsets, since totals that start from nothing need every message.  EVENTS is a catalog
+table, the warehouse's path or a folder holding `user_behavior.parquet`.
 """
 
 from __future__ import annotations
@@ -20,19 +21,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from clickflow.operators import reports
 from clickflow.operators.geo import RegionLookup
-from clickflow.plans import log_cleaning, warehouse_reports
+from clickflow.plans import log_cleaning
 from clickflow.sinks.day_files import read_day_files
-from clickflow.sinks.warehouse import replace_day_partitions
+from clickflow.sinks.warehouse import find_events, merge_day_partitions, replace_day_partitions, warehouse_exists
 from clickflow.sources.tables import read_table
-from clickflow.sources.topics import kafka_messages, kafka_starting_offsets, landed_messages
+from clickflow.sources.topics import kafka_messages, landed_messages
 from clickflow.streaming import order_page, order_totals
-from clickflow.streaming.lifecycle import stop_on_termination
+from clickflow.streaming.lifecycle import run_until_terminated
 
 REPORTS = {
-    "study_feedback": warehouse_reports.study_feedback,
-    "users_by_version": warehouse_reports.users_by_version,
-    "new_users_by_channel": warehouse_reports.new_users_by_channel,
+    "study_feedback": reports.study_feedback,
+    "users_by_version": reports.users_by_version,
+    "new_users_by_channel": reports.new_users_by_channel,
 }
 
 
@@ -46,12 +48,13 @@ def _parser() -> argparse.ArgumentParser:
         "--files-per-day", type=int, default=0, help="files per day; 0 (default) sizes them automatically"
     )
     clean.add_argument("--strict", action="store_true", help="fail on any malformed number")
-    load = sub.add_parser("load", help="replace warehouse days with cleaned day files")
+    load = sub.add_parser("load", help="merge cleaned day files into the warehouse")
     load.add_argument("day_files")
     load.add_argument("warehouse")
+    load.add_argument("--replace", action="store_true", help="drop what the loaded days held before")
     report = sub.add_parser("report", help="print a daily report")
     report.add_argument("name", choices=sorted(REPORTS))
-    report.add_argument("tables_dir")
+    report.add_argument("events")
     report.add_argument("--day", required=True)
     for name in ("orders", "pages"):
         monitor = sub.add_parser(name, help=f"run the {name} monitor")
@@ -69,8 +72,7 @@ def _messages(spark: SparkSession, args) -> object:
     if not args.kafka:
         raise SystemExit("give --kafka or --landing")
     # Spark applies start positions only to a new checkpoint; a restart continues from it.
-    start = kafka_starting_offsets(read_table(spark, args.tables_dir, "topic_offset"))
-    return kafka_messages(spark, args.kafka, topics=args.topics.split(","), starting_offsets=start)
+    return kafka_messages(spark, args.kafka, topics=args.topics.split(","), starting_offsets="earliest")
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -83,9 +85,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         )
         print(f"wrote {rows.count()} events under {args.output}")
     elif args.command == "load":
-        replace_day_partitions(read_day_files(spark, args.day_files), args.warehouse)
+        cleaned = read_day_files(spark, args.day_files)
+        if not args.replace and warehouse_exists(spark, args.warehouse):
+            merge_day_partitions(spark, cleaned, args.warehouse)
+        else:
+            replace_day_partitions(cleaned, args.warehouse)
     elif args.command == "report":
-        REPORTS[args.name](spark, args.tables_dir, day=args.day).show(truncate=False)
+        REPORTS[args.name](find_events(spark, args.events), args.day).show(truncate=False)
     else:
         sink = os.path.join(args.checkpoint, "sink")
         checkpoint = os.path.join(args.checkpoint, "checkpoint")
@@ -110,8 +116,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
                 messages, lambda: read_table(spark, args.tables_dir, "vip_users"), store, checkpoint,
                 query_name="order_page_bursts",
             )
-        stop_on_termination(query)
-        query.awaitTermination()
+        run_until_terminated(query)
 
 
 if __name__ == "__main__":

@@ -149,7 +149,8 @@ def order_page_bursts(
         micros = F.unix_micros(F.col(time_col))
         start = F.timestamp_micros(micros - F.pmod(micros, F.lit(window_seconds * 1_000_000)))
     windows = rows.select("uid", start.alias("window_start"))
-    counted = windows.groupBy("uid", "window_start").agg(F.count(F.lit(1)).alias("visits"))
+    # Times that no timestamp can hold have no window to share.
+    counted = windows.where(F.col("window_start").isNotNull()).groupBy("uid", "window_start").agg(F.count(F.lit(1)).alias("visits"))
     return without_members(counted.where(F.col("visits") >= min_visits), members)
 
 

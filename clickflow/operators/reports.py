@@ -48,8 +48,8 @@ def study_feedback(events: DataFrame, day: str) -> DataFrame:
     Exactly one row; `(0, 0)` for a day without rows.  The counts are
     independent: a completer needs no `startVideo` row.
     """
-    day_rows = events.where(F.col("dt") == F.lit(day))
-    return _count_flags(_feedback_flags(day_rows))
+    watched = F.col("event_key").isin(START_VIDEO, END_VIDEO)
+    return _count_flags(_feedback_flags(events.where((F.col("dt") == F.lit(day)) & watched)))
 
 
 def study_feedback_all_days(events: DataFrame) -> DataFrame:

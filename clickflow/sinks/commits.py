@@ -10,6 +10,7 @@ takes, per key, the row of the latest committed batch.
     <root>/<table>/gen=<g>/base/attempt=<a>/                  content when generation g began
     <root>/<table>/gen=<g>/changes/batch_id=<n>/attempt=<a>/  rows batch n upserts into the table
     <root>/_commits/gen=<g>/batch_id=<n>/attempt=<a>/         written last: batch n is committed
+    <root>/_sources/attempt=<a>/                              which batches of a source start at which n
 
 Every write goes to a new folder named by a fresh attempt id, and markers
 name the attempt that counts, so nothing is ever overwritten or deleted: a
@@ -40,6 +41,10 @@ _MARKER_SCHEMA = T.StructType([
     T.StructField(_BATCH, T.LongType()),
     T.StructField(_ATTEMPT, T.StringType()),
 ])
+_SOURCE_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("first", T.LongType()),
+])
 _GENERATION_SCHEMA = T.StructType([
     T.StructField("upto", T.LongType()),
     T.StructField("gen", T.LongType()),
@@ -70,16 +75,21 @@ class CommitStore:
     """Several keyed tables that change together, one committed batch at a time.
 
     One writer (a streaming query's `foreachBatch`) commits; any number of
-    readers may read.  Batch ids must grow, as Structured Streaming's do.
+    readers may read.  Batch ids must grow, as Structured Streaming's do.  A query
+    on a new checkpoint counts from 0 again, so each source's batches are numbered
+    after everything committed before its first one.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, tables: dict[str, TableSpec], compact_every: int = 1000
+        self, spark: SparkSession, root: str, tables: dict[str, TableSpec], compact_every: int = 1000,
+        files_per_batch: int = 2,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables)
         self.compact_every = compact_every
+        self.files_per_batch = files_per_batch
+        self._firsts: dict[str, int] | None = None  # number of each source's batch 0
         self._gen: Generation | None = None
         self._latest: int | None = None      # newest committed batch id
         self._batches_in_gen = 0
@@ -134,9 +144,9 @@ class CommitStore:
         self._gen = gen
         self._batches_in_gen = 0
 
-    def generation(self) -> Generation:
-        """The newest complete generation."""
-        if self._gen is None:
+    def generation(self, refresh: bool = False) -> Generation:
+        """The newest complete generation; only `refresh` notices one that another store object wrote."""
+        if self._gen is None or refresh:
             row = (
                 self._read(_GENERATION_SCHEMA, "_generations")
                 .orderBy(F.col("gen").desc(), F.col(_ATTEMPT)).first()
@@ -149,7 +159,7 @@ class CommitStore:
     def compact(self) -> None:
         """Fold every committed batch into the bases of a new generation."""
         gen = self.generation()
-        latest = self._latest if self._latest is not None else gen.upto
+        latest = self._newest()
         attempt = uuid.uuid4().hex
         for name in self.tables:
             self._write_base(name, self.read(name), gen.number + 1, attempt)
@@ -169,22 +179,41 @@ class CommitStore:
         to date by its own commits, so a running query, whose batch ids only
         grow, answers without listing the log; older ids are looked up.
         """
-        gen = self.generation()
-        if batch_id <= gen.upto:
+        if batch_id <= self.generation().upto:
             return True
-        if self._latest is None:
-            latest = self.committed_batches().agg(F.max(_BATCH)).first()[0]
-            self._latest = gen.upto if latest is None else latest
-        if batch_id > self._latest:
+        if batch_id > self._newest():
             return False
         return bool(self.committed_batches().where(F.col(_BATCH) == batch_id).limit(1).collect())
 
-    def commit(self, batch_id: int, changes: dict[str, DataFrame]) -> bool:
-        """Apply `changes` (rows to upsert, at most one per key) as batch `batch_id`.
+    def _newest(self) -> int:
+        """The newest committed batch's number, -1 for none."""
+        if self._latest is None:
+            latest = self.committed_batches().agg(F.max(_BATCH)).first()[0]
+            self._latest = self.generation().upto if latest is None else latest
+        return self._latest
+
+    def _number(self, source: str, batch_id: int) -> int:
+        """The store's number of a source's batch; a new source goes after all committed batches."""
+        if not source:
+            return batch_id
+        if self._firsts is None:
+            self._firsts = {r["source"]: r["first"] for r in self._read(_SOURCE_SCHEMA, "_sources").collect()}
+        if source not in self._firsts:
+            first = self._newest() + 1 - batch_id
+            row = self.spark.createDataFrame([(source, first)], _SOURCE_SCHEMA).coalesce(1)
+            self._write_new(row, self._path("_sources", f"{_ATTEMPT}={uuid.uuid4().hex}"))
+            self._firsts[source] = first
+        elif self._firsts[source] < max(self._firsts.values()):
+            raise ValueError(f"a newer query has written to {self.root}; {source} can't continue")
+        return self._firsts[source] + batch_id
+
+    def commit(self, batch_id: int, changes: dict[str, DataFrame], source: str = "") -> bool:
+        """Apply `changes` (rows to upsert, at most one per key) as batch `batch_id` of `source`.
 
         Returns False, writing nothing, when the batch was already committed.
         Tables not named in `changes` are left as they are.
         """
+        batch_id = self._number(source, batch_id)
         if self.is_committed(batch_id):
             return False
         gen = self.generation()
@@ -192,7 +221,8 @@ class CommitStore:
         for name, rows in changes.items():
             spec = self.tables[name]
             target = self._path(name, f"gen={gen.number}", "changes", f"{_BATCH}={batch_id}", f"{_ATTEMPT}={attempt}")
-            self._write_new(rows.select(*spec.schema.fieldNames()), target)
+            # Few files a batch: a stateful query would write one for each of its partitions.
+            self._write_new(rows.select(*spec.schema.fieldNames()).repartition(self.files_per_batch), target)
         self._write_marker(batch_id, attempt)
         self._latest = max(self._latest, batch_id)
         self._batches_in_gen += 1
@@ -213,7 +243,7 @@ class CommitStore:
         """The table's current content: the generation's base overridden, per key, by later batches."""
         spec = self.tables[name]
         cols = spec.schema.fieldNames()
-        gen = self.generation()
+        gen = self.generation(refresh=True)
         base = (
             self._read(spec.schema, name, f"gen={gen.number}", "base", f"{_ATTEMPT}={gen.attempt}")
             .withColumn(_BATCH, F.lit(-1).cast("long"))

@@ -112,3 +112,38 @@ def test_a_store_is_created_once(spark, scratch):
     CommitStore(spark, root, SPECS).create()
     with pytest.raises(FileExistsError):
         CommitStore(spark, root, SPECS).create()
+
+
+def test_a_new_source_goes_on_after_the_committed_batches(spark, scratch):
+    store = _store(spark, scratch)
+    row = lambda n: spark.createDataFrame([("p1", "d1", n)], REGION_TOTALS_SCHEMA)
+    assert store.commit(0, {"totals": row(10)}, source="first")
+    assert store.commit(1, {"totals": row(11)}, source="first")
+    assert not store.commit(1, {"totals": row(99)}, source="first")
+    assert store.commit(0, {"totals": row(12)}, source="second")  # a new checkpoint counts from 0 again
+    reopened = CommitStore(spark, os.path.join(scratch, "store"), SPECS)
+    assert not reopened.commit(0, {"totals": row(99)}, source="second")
+    assert _totals(reopened) == [("p1", "d1", 12), ("p2", "d1", 7)]
+    with pytest.raises(ValueError):
+        reopened.commit(2, {"totals": row(99)}, source="first")
+
+
+def test_open_reader_and_reopened_writer_follow_a_compaction(spark, scratch):
+    store = _store(spark, scratch)
+    reader = CommitStore(spark, os.path.join(scratch, "store"), SPECS)
+    assert _totals(reader)[0][2] == 5
+    for batch in range(2):
+        store.commit(batch, {"totals": spark.createDataFrame([("p1", "d1", batch)], REGION_TOTALS_SCHEMA)})
+    writer = CommitStore(spark, os.path.join(scratch, "store"), SPECS)
+    writer.compact()
+    assert _totals(reader)[0][2] == 1
+    assert not writer.commit(1, {"totals": spark.createDataFrame([("p1", "d1", 99)], REGION_TOTALS_SCHEMA)})
+
+
+def test_a_batch_writes_few_files(spark, scratch):
+    store = _store(spark, scratch)
+    rows = spark.range(100).selectExpr("cast(id as string) province", "'d' dt", "id cnt").repartition(50)
+    store.commit(0, {"totals": rows})
+    folder = os.path.join(scratch, "store", "totals", "gen=0", "changes")
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    assert len(files) <= store.files_per_batch
