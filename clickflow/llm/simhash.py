@@ -66,3 +66,27 @@ def distance(a: Column, b: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of bits in which two fingerprints agree, from 0 to 1."""
     return 1 - distance(a, b) / BITS
+
+
+def find_close(queries: DataFrame, prints: DataFrame, key_col: str, radius: int = 3) -> DataFrame:
+    """All fingerprints within `radius` bits of each query's: query_id, the key column, distance.
+
+    Both tables hold `fingerprint`.  It is cut into four blocks, and a table for each keeps
+    the fingerprints by that block.  Two fingerprints that differ in at most three bits agree
+    in a block, so no pair is missed; one found in several tables is kept from the first.
+    A row isn't close to itself, nor to rows with its key.
+    """
+    if not 0 <= radius <= 3:
+        raise ValueError("four blocks find fingerprints within at most 3 bits")
+
+    def tables(rows: DataFrame, key: str, name: str) -> DataFrame:
+        blocks = F.array(*[_block(F.col("fingerprint"), i) for i in range(4)])
+        return rows.select(F.col(f"`{key_col}`").alias(key), F.col("fingerprint").alias(name), F.posexplode(blocks).alias("table", "block"))
+
+    left, right = tables(queries, "query_id", "_asked"), tables(prints, "_found_id", "_found")
+    asked, found = F.col("_asked"), F.col("_found")
+    first = F.coalesce(*[F.when(_block(asked, i) == _block(found, i), i) for i in range(4)])
+    near = left.join(right, ["table", "block"]).where(
+        (F.col("table") == first) & (distance(asked, found) <= radius) & (F.col("query_id") != F.col("_found_id"))
+    )
+    return near.select("query_id", F.col("_found_id").alias(key_col), distance(asked, found).alias("distance"))
