@@ -38,20 +38,14 @@ _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 _TAG_END = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 
 
-@functools.lru_cache(maxsize=50_000)
-def _hashed(word: str, size: int) -> tuple[int, float]:
-    h = zlib.crc32(word.encode("utf-8", "replace"))
-    return h % size, 1.0 if h & 0x10000 else -1.0
-
-
 def _tag_vector(tag: str, attributes: str) -> np.ndarray:
     vector = np.zeros(PATH_SIZE, np.float32)
     words = [f"<{tag}>"]
     for match in _ATTRIBUTE.finditer(attributes):
         words += re.findall(r"[a-z]+", (match[1] or match[2] or match[3] or "").lower())
     for word in words:
-        place, sign = _hashed(word, PATH_SIZE)
-        vector[place] += sign
+        h = zlib.crc32(word.encode("utf-8", "replace"))
+        vector[h % PATH_SIZE] += 1.0 if h & 0x10000 else -1.0
     return vector
 
 
@@ -63,7 +57,11 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
 
     Tags may be unclosed, stray or cut off.  Inline tags and line breaks don't end a block.
     """
-    found: list[tuple[str, np.ndarray]] = []
+    texts: list[str] = []
+    paths: list[np.ndarray] = []
+    numbers: list[tuple[float, ...]] = []
+    hashes: list[int] = []  # of the distinct words of all blocks
+    counts: list[int] = []  # of them in each block
     path: list[tuple[str, np.ndarray]] = [("", np.zeros(PATH_SIZE, np.float32))]
     pieces: list[str] = []
     linked = [0, 0]  # characters in links and in all
@@ -71,14 +69,13 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            words = np.zeros(WORD_SIZE, np.float32)
             distinct = set(text.lower().split())
-            for word in sorted(distinct):
-                place, sign = _hashed(word, WORD_SIZE)
-                words[place] += sign
+            hashes.extend(map(zlib.crc32, map(str.encode, distinct)))
+            counts.append(len(distinct))
+            texts.append(text)
+            paths.append(path[-1][1])
             n = len(text)
-            numbers = [np.log1p(n) / 6, linked[0] / max(linked[1], 1), sum(map(text.count, ".,;:!?")) / n * 10, 1.0]
-            found.append((text, np.concatenate([path[-1][1], words / np.float32(2 * max(len(distinct), 8)), np.float32(numbers)])))
+            numbers.append((n, linked[0] / max(linked[1], 1), sum(map(text.count, ".,;:!?")) / n * 10, 1.0))
         pieces.clear()
         linked[:] = 0, 0
 
@@ -142,7 +139,15 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
             attributes = page[name.end() : min(at, name.end() + 500)]
             path.append((tag, 0.9 * path[-1][1] + _remembered_tag_vector(tag, attributes)))
     end_block()
-    return found
+    if not texts:
+        return []
+    statistics = np.array(numbers)
+    statistics[:, 0] = np.log1p(statistics[:, 0]) / 6
+    word = np.array(hashes, np.uint32)
+    place = np.repeat(np.arange(len(texts)), counts) * WORD_SIZE + word % WORD_SIZE
+    words = np.bincount(place, weights=np.where(word & 0x10000, 1.0, -1.0), minlength=len(texts) * WORD_SIZE)
+    words = words.reshape(-1, WORD_SIZE) / (2 * np.maximum(counts, 8))[:, None]
+    return list(zip(texts, np.concatenate([np.stack(paths), words, statistics], axis=1, dtype=np.float32)))
 
 
 @dataclass(frozen=True)
