@@ -8,10 +8,12 @@ probability of their weighted Jaccard similarity.  A document's points are drawn
 of time and only until none can enter the signature any more, which takes far fewer
 draws than a hash per shingle and place.
 
-Bands of the signature put documents into buckets.  In each bucket all members are
-compared with two of them, never with each other: with the most typical member, the one
-that meets most documents over all its buckets, and with a random one.  Exact overlaps of
-the shingle bags decide, and documents linked directly or through others form a class.
+Bands of the signature put documents into buckets.  In each bucket all members are first
+compared with two of them: with the most typical member, the one that meets most documents
+over all its buckets, and with a random one.  Exact overlaps of the shingle bags decide,
+and documents linked directly or through others form a class.  That settles nearly all
+buckets.  Where other members are still of different classes, the bucket's overlaps are
+counted in blocks of bounded size, and only links that join two classes leave a block.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ SHINGLE_WORDS = 5
 PLACES = 256
 BAND_PLACES = 8  # 32 bands: a pair at 0.8 shares none in 0.3 % of cases, at 0.85 in 0.01 %
 SIMILARITY = 0.8
+BLOCK_TEXTS = 1_500  # two blocks meet in one task
+BLOCK_MEMBERS = 4_000_000
+BLOCK_COLUMNS = 2_048  # shingles counted at a time
 
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -120,7 +125,7 @@ def describe(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _described(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
-    """Each row's number, bag hash, bands and members."""
+    """Each row's number, bag hash, bands, members and their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -137,14 +142,15 @@ def _described(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
                         pa.array(bag),
                         pa.ListArray.from_arrays(band_ends, pa.array(bands.ravel())),
                         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(members)),
+                        pa.array(np.diff(offsets)),
                     ],
-                    names=["key", "row", "bag", "bands", "members"],
+                    names=["key", "row", "bag", "bands", "members", "n_members"],
                 )
                 row += n
 
     kind = docs.schema[key_col].dataType.simpleString()
     return docs.select(f"`{key_col}`", f"`{text_col}`").mapInArrow(
-        run, f"key {kind}, row bigint, bag bigint, bands array<bigint>, members array<int>"
+        run, f"key {kind}, row bigint, bag bigint, bands array<bigint>, members array<int>, n_members bigint"
     )
 
 
@@ -168,6 +174,77 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("class_node"))
 
 
+def class_links(classes: np.ndarray, members: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Pairs of classes, the smaller first, that a pair of near-duplicate texts connects.
+
+    `members` holds the bags one after another, `sizes` their lengths.  The overlaps of all
+    texts are a product of 0/1 matrices, summed over the shingles that texts share.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(members, kind="stable")
+    owner, shingle = owner[order], members[order]
+    column = np.cumsum(np.r_[False, shingle[1:] != shingle[:-1]])
+    shared = np.bincount(column) > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    overlap = np.zeros((len(sizes), len(sizes)), np.float32)
+    for start in range(0, int(shared.sum()), BLOCK_COLUMNS):
+        low, high = np.searchsorted(column, [start, start + BLOCK_COLUMNS])
+        texts, at = np.unique(owner[low:high], return_inverse=True)
+        held = np.zeros((len(texts), BLOCK_COLUMNS), np.float32)
+        held[at, column[low:high] - start] = 1
+        overlap[np.ix_(texts, texts)] += held @ held.T
+    links = [np.zeros((0, 2), np.int64)]
+    for i, common in enumerate(overlap):
+        common = common.astype(float)
+        near = (common >= similarity * (sizes[i] + sizes - common)) & (classes > classes[i])
+        others = np.unique(classes[near])
+        links.append(np.column_stack([np.full(len(others), classes[i]), others]))
+    return np.unique(np.concatenate(links), axis=0)
+
+
+def _links_left(shared: DataFrame, centres: DataFrame, classes: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between classes that comparing with the centres of buckets has not found."""
+    others = (
+        shared.join(centres, ["band", "value"])
+        .where("node <> typical AND node <> random")
+        .join(classes, "node", "left")
+        .select("band", "value", "node", "n_members", F.coalesce("class_node", "node").alias("class_node"))
+    )
+    # Several bands may gather the same texts; one of these buckets will do.
+    unsettled = (
+        others.groupBy("band", "value")
+        .agg(
+            F.min("class_node").alias("least"),
+            F.max("class_node").alias("most"),
+            F.bit_xor(F.xxhash64("node")).alias("texts"),
+            F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_members") / BLOCK_MEMBERS).alias("blocks"),
+        )
+        .where("least <> most")
+        .groupBy("texts")
+        .agg(F.min(F.struct("band", "value", F.ceil("blocks").cast("int").alias("blocks"))).alias("bucket"))
+        .select("bucket.*")
+    )
+    # Each block of a bucket meets each other one; a single block meets an empty one.
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (
+        others.join(unsettled, ["band", "value"])
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(2)) - 1)))
+        .where("own <> other")
+        .select("band", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "class_node")
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        members = block["members"].combine_chunks()
+        sizes = members.value_lengths().to_numpy(zero_copy_only=False)
+        links = class_links(block["class_node"].to_numpy(), members.flatten().to_numpy(), sizes, similarity)
+        return pa.table([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    held = dealt.join(bags.select(F.col("row").alias("node"), "members"), "node")
+    found = held.select("band", "value", "low", "high", "class_node", "members").groupBy("band", "value", "low", "high")
+    return found.applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def near_duplicate_classes(
     spark: SparkSession, docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -184,8 +261,8 @@ def near_duplicate_classes(
     rows = spark.read.parquet(path)
     # Equal bags become one node, so copies go no further.
     nodes = rows.groupBy("bag").agg(F.min("row").alias("node"))
-    banded = rows.select("row", "bands").join(nodes.select("node"), F.col("row") == F.col("node"), "left_semi")
-    entries = banded.select(F.col("row").alias("node"), F.posexplode("bands").alias("band", "value"))
+    banded = rows.select("row", "bands", "n_members").join(nodes.select("node"), F.col("row") == F.col("node"), "left_semi")
+    entries = banded.select(F.col("row").alias("node"), "n_members", F.posexplode("bands").alias("band", "value"))
     # Each bucket's members are compared with its most typical one and a random one.
     sizes = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared_path = new_run_dir(spark, "near_duplicates")
@@ -217,8 +294,14 @@ def near_duplicate_classes(
         .where(common >= F.lit(similarity) * (F.size("of_a") + F.size("of_b") - common))
         .select("a", "b")
     )
-    classes = nodes.join(components(spark, links), "node", "left").select(
-        "bag", F.coalesce("class_node", "node").alias("class_row")
+    linked = components(spark, links)
+    joined = components(spark, _links_left(shared, centres, linked, bags, similarity))
+    wider = joined.select(F.col("node").alias("class_node"), F.col("class_node").alias("wider_node"))
+    classes = (
+        nodes.join(linked, "node", "left")
+        .withColumn("class_node", F.coalesce("class_node", "node"))
+        .join(wider, "class_node", "left")
+        .select("bag", F.coalesce("wider_node", "class_node").alias("class_row"))
     )
     placed = rows.select("key", "row", "bag").join(classes, "bag")
     names = rows.select(F.col("row").alias("class_row"), F.col("key").alias("class_id"))

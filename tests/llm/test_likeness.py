@@ -58,6 +58,29 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(spark, docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1500, 7])
+def test_links_away_from_the_centres_are_found(spark, monkeypatch, block):
+    """Many texts around one original, most of them too far from each other to be linked."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(120):
+        changed = list(words)
+        for at in rng.sample(range(150), 3):
+            changed[at] = f"x{i}_{at}"
+        texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(spark, docs).select("class_id").distinct().count()
+    bags = [bag(t) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if label[i] != label[j] and sum((a & b).values()) >= 0.8 * sum((a | b).values()):
+                label = [label[j] if x == label[i] else x for x in label]
+    assert 1 < found == len(set(label)) < len(texts)
+
+
 def test_fingerprints(spark):
     rng = random.Random(4)
     long = [f"w{rng.randrange(900)}" for _ in range(400)]
