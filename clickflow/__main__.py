@@ -5,12 +5,16 @@
     report   NAME EVENTS --day yyyyMMdd                    print a daily report
     orders   TABLES_DIR CHECKPOINT (--kafka SERVERS --topics T,.. | --landing DIR)
     pages    TABLES_DIR CHECKPOINT (--kafka SERVERS --topics T,.. | --landing DIR)
+    publish  (orders | pages) CHECKPOINT OUTPUT            a monitor's tables -> plain Parquet
 
 `orders` and `pages` run the two monitors until stopped; TABLES_DIR holds
 `ip_ranges`, `vip_users` and the tables that seed a new sink, which lives
 next to the checkpoint.  Without a checkpoint yet, Kafka is read from the earliest
 offsets, since totals that start from nothing need every message.  EVENTS is a catalog
 table, the warehouse's path or a folder holding `user_behavior.parquet`.
+
+`publish` may run beside the monitor.  It writes each table's committed content to a new
+folder of its name in OUTPUT, and fails where there is one already.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from clickflow.sources.topics import kafka_messages, landed_messages
 from clickflow.streaming import order_page, order_totals
 from clickflow.streaming.lifecycle import run_until_terminated
 
+STORES = {"orders": order_totals.totals_store, "pages": order_page.flagged_store}
 REPORTS = {
     "study_feedback": reports.study_feedback,
     "users_by_version": reports.users_by_version,
@@ -63,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
         monitor.add_argument("--kafka", help="bootstrap servers")
         monitor.add_argument("--topics", default="app_events,app_events_late")
         monitor.add_argument("--landing", help="folder of landed message files")
+    publish = sub.add_parser("publish", help="write a monitor's tables as plain Parquet")
+    publish.add_argument("monitor", choices=sorted(STORES))
+    publish.add_argument("checkpoint")
+    publish.add_argument("output")
     return parser
 
 
@@ -92,6 +101,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
             replace_day_partitions(cleaned, args.warehouse)
     elif args.command == "report":
         REPORTS[args.name](find_events(spark, args.events), args.day).show(truncate=False)
+    elif args.command == "publish":
+        store = STORES[args.monitor](spark, os.path.join(args.checkpoint, "sink"))
+        for name in store.tables:
+            store.read(name).write.parquet(os.path.join(args.output, name))
     else:
         sink = os.path.join(args.checkpoint, "sink")
         checkpoint = os.path.join(args.checkpoint, "checkpoint")

@@ -1,8 +1,10 @@
-"""The command line runs the cleaning job and a report."""
+"""The command line runs the cleaning job and a report, and publishes a monitor's tables."""
 
 import os
 
 from clickflow.__main__ import main
+from clickflow.schema import REGION_TOTALS_SCHEMA
+from clickflow.streaming import order_totals
 from tests.rows import line
 
 
@@ -17,3 +19,14 @@ def test_clean_then_report(spark, scratch, tables_dir, capsys):
     assert os.path.isdir(os.path.join(out, "dt=20190419"))
     main(["report", "study_feedback", tables_dir, "--day", "20240315"], spark=spark)
     assert "watch_video_count" in capsys.readouterr().out
+
+
+def test_published_tables_hold_the_latest_totals(spark, scratch):
+    store = order_totals.totals_store(spark, os.path.join(scratch, "monitor", "sink"))
+    store.create({order_totals.TOTALS: spark.createDataFrame([("p1", "d1", 5), ("p2", "d1", 7)], REGION_TOTALS_SCHEMA)})
+    store.commit(0, {order_totals.TOTALS: spark.createDataFrame([("p1", "d1", 9)], REGION_TOTALS_SCHEMA)})
+    out = os.path.join(scratch, "published")
+    main(["publish", "orders", os.path.join(scratch, "monitor"), out], spark=spark)
+    totals = spark.read.parquet(os.path.join(out, order_totals.TOTALS))
+    assert sorted(map(tuple, totals.collect())) == [("p1", "d1", 9), ("p2", "d1", 7)]
+    assert spark.read.parquet(os.path.join(out, order_totals.PROGRESS)).isEmpty()
