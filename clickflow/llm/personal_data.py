@@ -30,8 +30,10 @@ _HINTS = {
     "card": r"(?:[0-9][\x20-]?){11}[0-9]",
     "phone": r"\+[0-9]",
 }
-# Codes with at least five digits and signs, which may be identifiers of an unknown kind.
-_CANDIDATE = r"(?<![A-Za-z0-9+@._-])[A-Za-z]{0,3}[0-9][0-9A-Za-z/.-]{3,30}+(?<=[0-9A-Za-z])(?![A-Za-z0-9@_])"
+# Codes, which may be identifiers of an unknown kind.  They end on a letter or digit; a sign
+# that makes one part of an address or name is taken along, so that the time stays linear.
+_CANDIDATE = r"(?<![A-Za-z0-9+@._-])[A-Za-z]{0,3}[0-9][0-9A-Za-z]*+(?:[/.-]++[0-9A-Za-z]++)*+[@_]?+"
+_LEAST_DIGITS = 5
 _CONTEXT_CHARS = 60
 TRUSTED = 0.6  # least confidence of a pattern that finds identifiers
 LEAST_SEEDS = 3  # different known identifiers a pattern must have been seen with
@@ -137,7 +139,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, key_col: str = "doc
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     codes = F.filter(
         _located(text, _CANDIDATE, "[0-9]", "identifier"),
-        lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 5,
+        lambda s: ~s["value"].rlike("[@_]$") & (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= _LEAST_DIGITS),
     )
     found = docs.select(F.col(f"`{key_col}`").alias("key"), text.alias("text"), known_spans(text).alias("known"), codes.alias("codes"))
     path = new_run_dir(spark, "personal_data")

@@ -73,6 +73,18 @@ def test_contexts_of_known_data_find_unknown_identifiers(spark):
     assert found[9].discovered == found[10].discovered == []
 
 
+def test_identifiers_end_where_their_last_letter_or_digit_does(spark):
+    # Made-up numbers and codes.
+    seeds = [f"please call me +1 743 555 01{i:02d} today" for i in range(8)]
+    long = "-".join(["4711", "ab12"] * 10)
+    after = {"743-555-0199": [".", "-", "/", "...", ". Thanks", ", or", ""], long: ["", ".", " today"]}
+    cases = [(f"please call me {value}{end}", [value]) for value, ends in after.items() for end in ends]
+    cases += [(f"please call me {value}", []) for value in ("743-555-0199@", "743/555/0199_b", "1/" * 50_000 + "1@", "12-34.")]
+    found = found_personal(spark, [*seeds, *(text for text, _ in cases)])
+    for i, (text, values) in enumerate(cases, len(seeds)):
+        assert [s.value for s in found[i].discovered] == values, text[:60]
+
+
 def test_blocks_survive_broken_markup():
     page = "<p>a &amp; b<br>c <b>d<p>e</div></p><script>var t='</p>'</script><!-- x <p> --><li>f<li>g < h<style>i"
     assert [t for t, _ in page_text.blocks(page)] == ["a & b c d", "e", "f", "g < h"]
