@@ -60,9 +60,15 @@ def other_candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple
     return out
 
 
+def parts(start: int, end: int) -> list[tuple[int, int]]:
+    """A span cut into parts that fit a window; each overlaps the next by half at least."""
+    last = end - INSIDE
+    return [(at, at + INSIDE) for at in range(start, last, INSIDE // 2)] + [(max(start, last), end)]
+
+
 def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
     """Character codes of each span's beginning and of the text before and after it."""
-    rows = np.full((len(spans), WIDTH), _PADDING, np.int64)
+    rows = np.full((len(spans), WIDTH), _PADDING, np.uint8)
     for row, (start, end) in zip(rows, spans):
         for at, part in ((BEFORE - min(start, BEFORE), text[max(0, start - BEFORE) : start]), (BEFORE, text[start : min(end, start + INSIDE)]), (BEFORE + INSIDE, text[end : end + AFTER])):
             row[at : at + len(part)] = [ord(c) - 32 if " " <= c <= "~" else _OTHER for c in part]
@@ -179,12 +185,22 @@ def trained_network(findings: int = 6000, steps: int = 500, recall: float = RECA
     return KeyNetwork(*weights, (float(a), float(b)), threshold)
 
 
+def highest_chances(network: KeyNetwork, texts: list[str], spans: list[list[tuple[int, int]]]) -> np.ndarray:
+    """The chance of every span of every text: that of its likeliest part, as a key may follow a long path or name."""
+    cut = [[parts(*span) for span in own] for own in spans]
+    counts = [len(p) for own in cut for p in own]
+    if not counts:
+        return np.zeros(0)
+    chance = network.chance(np.concatenate([windows(t, [part for p in own for part in p]) for t, own in zip(texts, cut)]))
+    return np.maximum.reduceat(chance, np.cumsum([0, *counts[:-1]]))
+
+
 def find_in_texts(network: KeyNetwork, texts: list[str]) -> list[list[dict]]:
     """All findings of each text by start, each with the network's calibrated chance."""
     known = [known_findings(t) for t in texts]
     others = [other_candidates(t, k) for t, k in zip(texts, known)]
     spans = [[(s, e) for s, e, _ in k] + o for k, o in zip(known, others)]
-    chance = network.chance(np.concatenate([windows(t, s) for t, s in zip(texts, spans)])) if texts else np.zeros(0)
+    chance = highest_chances(network, texts, spans)
     out, at = [], 0
     for k, o in zip(known, others):
         own = chance[at : at + len(k) + len(o)]

@@ -36,6 +36,16 @@ def test_network_on_findings_it_has_not_seen():
     assert (chance[~truth] >= network.threshold).mean() < 0.02
 
 
+def test_keys_within_long_strings():
+    # Made-up keys and paths.
+    path = "/srv/projects/website/releases/current/shared/configuration/production-2024/"
+    key = "q7Rz2LkX9vTb4NwY8mHc5PdJ3sGf6KaV1xUe0ZoQ"
+    strings = [path + key, f"{path}{key}/notes/about/the/former/releases", path * 3 + key, path, path * 20]
+    texts = [f"see {s} there" for s in strings]
+    found = secrets.find_in_texts(secrets.trained_network(), texts)
+    assert [[(f["start"], f["end"], f["kind"]) for f in own] for own in found] == [[(4, 4 + len(s), "key")] for s in strings[:3]] + [[], []]
+
+
 def found_personal(spark, texts):
     return {r.doc_id: r for r in personal_data.find_personal_data(spark, frame(spark, texts)).collect()}
 
