@@ -71,22 +71,27 @@ def likeness(a: Column, b: Column) -> Column:
 def find_close(queries: DataFrame, prints: DataFrame, key_col: str, radius: int = 3) -> DataFrame:
     """All fingerprints within `radius` bits of each query's: query_id, the key column, distance.
 
-    Both tables hold `fingerprint`.  It is cut into four blocks, and a table for each keeps
-    the fingerprints by that block.  Two fingerprints that differ in at most three bits agree
-    in a block, so no pair is missed; one found in several tables is kept from the first.
-    A row isn't close to itself, nor to rows with its key.
+    Both tables hold `fingerprint`.  It is cut into one block more than `radius`, and a table
+    for each keeps the fingerprints by that block.  Two fingerprints that differ in at most
+    `radius` bits agree in a block, so no pair is missed; one found in several tables is kept
+    from the first.  The larger the radius, the shorter the blocks and the more pairs are
+    compared.  A row isn't close to itself, nor to rows with its key.
     """
-    if not 0 <= radius <= 3:
-        raise ValueError("four blocks find fingerprints within at most 3 bits")
+    if not 0 <= radius < BITS:
+        raise ValueError(f"radius must be from 0 to {BITS - 1}")
+    edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
+
+    def cut(fingerprint: Column) -> Column:
+        bits = F.concat(*[F.lpad(F.bin(_block(fingerprint, i)), 32, "0") for i in range(4)])
+        return F.transform(F.array(bits), lambda b: F.array(*[F.substring(b, start + 1, end - start) for start, end in zip(edges, edges[1:])]))[0]
 
     def tables(rows: DataFrame, key: str, name: str) -> DataFrame:
-        blocks = F.array(*[_block(F.col("fingerprint"), i) for i in range(4)])
-        return rows.select(F.col(f"`{key_col}`").alias(key), F.col("fingerprint").alias(name), F.posexplode(blocks).alias("table", "block"))
+        return rows.select(F.col(f"`{key_col}`").alias(key), F.col("fingerprint").alias(name), F.posexplode(cut(F.col("fingerprint"))).alias("table", "block"))
 
     left, right = tables(queries, "query_id", "_asked"), tables(prints, "_found_id", "_found")
     asked, found = F.col("_asked"), F.col("_found")
-    first = F.coalesce(*[F.when(_block(asked, i) == _block(found, i), i) for i in range(4)])
+    first = F.array_position(F.zip_with(cut(asked), cut(found), lambda a, b: a == b), True) - 1
     near = left.join(right, ["table", "block"]).where(
-        (F.col("table") == first) & (distance(asked, found) <= radius) & (F.col("query_id") != F.col("_found_id"))
+        (F.col("query_id") != F.col("_found_id")) & (distance(asked, found) <= radius) & (F.col("table") == first)
     )
     return near.select("query_id", F.col("_found_id").alias(key_col), distance(asked, found).alias("distance"))

@@ -97,14 +97,15 @@ def test_fingerprints(spark):
     assert pair.select(simhash.distance(F.col("a"), F.col("b"))).first()[0] == differing(got[5], got[7])
 
 
-def test_close_fingerprints_equal_brute_force(spark):
+@pytest.mark.parametrize("radius", [0, 3, 10, 24])
+def test_close_fingerprints_equal_brute_force(spark, radius):
     rng = random.Random(6)
     base = [rng.getrandbits(128) for _ in range(20)]
-    values = [b ^ sum(1 << bit for bit in rng.sample(range(128), n)) for b in base for n in (0, 1, 3, 4, 6)]
+    values = [b ^ sum(1 << bit for bit in rng.sample(range(128), n)) for b in base for n in (0, 1, 3, 4, 6, 12, 20)]
     prints = spark.createDataFrame([(i, f"{v:032x}") for i, v in enumerate(values)], "doc_id long, fingerprint string")
-    found = simhash.find_close(prints.where("doc_id % 2 = 0"), prints, "doc_id", radius=3)
+    found = simhash.find_close(prints.where("doc_id % 2 = 0"), prints, "doc_id", radius=radius)
     expected = {
-        (i, j) for i, a in enumerate(values) for j, b in enumerate(values) if i % 2 == 0 and i != j and bin(a ^ b).count("1") <= 3
+        (i, j) for i, a in enumerate(values) for j, b in enumerate(values) if i % 2 == 0 and i != j and bin(a ^ b).count("1") <= radius
     }
     assert sorted((r.query_id, r.doc_id) for r in found.collect()) == sorted(expected)
 
