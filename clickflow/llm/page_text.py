@@ -32,6 +32,7 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset foo
 PATH_SIZE, WORD_SIZE, STATISTICS = 256, 16, 4
 HIDDEN_UNITS = 16
 PAGES_AT_ONCE = 128
+REMEMBERED_CHARS = 500  # longer attributes are read each time, which bounds the memory of the cache
 
 _NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
@@ -136,8 +137,9 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
         if tag in CLOSES_ITSELF and tag != "p":
             pop_to(tag, CLOSES_ITSELF[tag])
         if tag not in VOID:
-            attributes = page[name.end() : min(at, name.end() + 500)]
-            path.append((tag, 0.9 * path[-1][1] + _remembered_tag_vector(tag, attributes)))
+            attributes = page[name.end() : at]
+            vector = _remembered_tag_vector if len(attributes) <= REMEMBERED_CHARS else _tag_vector
+            path.append((tag, 0.9 * path[-1][1] + vector(tag, attributes)))
     end_block()
     if not texts:
         return []

@@ -102,6 +102,12 @@ def test_blocks_survive_broken_markup():
         page_text.blocks(odd)
 
 
+def test_names_after_a_long_attribute_describe_a_block():
+    (_, plain), = page_text.blocks('<div class="comments">I agree.</div>')
+    (_, styled), = page_text.blocks(f'<div style="{"margin: 0; " * 200}" class="comments">I agree.</div>')
+    assert (plain == styled).all()
+
+
 def test_main_text_of_pages_it_has_not_seen(spark):
     page = (
         '<html><head><title>T</title></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy this now.</div>'
