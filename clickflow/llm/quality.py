@@ -149,7 +149,8 @@ def train(
 ) -> RuleModel:
     """Fit a model on at most `rows` labelled documents, chosen by a hash of their ids.
 
-    Rows without an id, a text or a label teach nothing; repeated rows count once.
+    Rows without an id, a text or a label teach nothing; repeated rows count once.  Where
+    ids repeat with other texts, a hash of the whole row chooses among those rows.
     """
     chosen = (
         labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("_label"))
@@ -163,7 +164,8 @@ def train(
         "_id", "_label", *[v.cast("double").alias(k) for k, v in statistics(F.col("_text")).items()]
     )
     features = [c for c in measured.columns if c not in ("_id", "_label")]
-    data = measured.toPandas().drop_duplicates().sort_values(["_id", *features])
+    sample = measured.distinct().orderBy(F.xxhash64(*measured.columns), *measured.columns).limit(rows)
+    data = sample.toPandas().sort_values(["_id", *features])
     return fit_rules(data[features].to_numpy(), data["_label"].to_numpy(float), features)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm import jobs, near_duplicates, nearest_vectors, simhash
+from clickflow.llm import jobs, near_duplicates, nearest_vectors, quality, simhash
 
 
 def bag(text):
@@ -130,6 +130,16 @@ def test_nearest_vectors_against_brute_force(spark, count, recall):
     assert hits / total >= recall
 
 
+def test_training_rows_are_bounded_where_an_id_repeats(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 2, "word " * (i // 4 + 1)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    fitted = []
+    monkeypatch.setattr(quality, "fit_rules", lambda x, y, features: fitted.append(len(y)))
+    quality.train(docs, labels, rows=50)
+    quality.train(docs, labels, rows=1000)
+    assert fitted == [50, 200]
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     labels = jobs.read(spark, tables, "labels").where("quality IS NOT NULL")
