@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import (
+    best_fit,
+    lexical_search,
     near_duplicates,
     nearest_vectors,
     packing,
@@ -68,6 +70,18 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def best_fit_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document in few sequences of at most 2048 tokens, with a checksum of its ids."""
+    pieces = best_fit.pack_best_fit(spark, read(spark, tables_dir, "documents"), best_fit.read_tokenizer())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words."""
+    docs, items = read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")
+    return lexical_search.rank_documents(spark, docs, items)
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest and the places of the personal data in every document."""
     found = personal_data.find_personal_data(spark, read(spark, tables_dir, "documents"))
