@@ -156,8 +156,6 @@ def rank_documents(
     terms = asked.select("term").distinct()
     few = [r["term"] for r in terms.limit(MOST_TERMS + 1).collect()]
     index = index_documents(docs, {bytes(t) for t in few} if len(few) <= MOST_TERMS else None, id_col, text_col)
-    if len(few) > MOST_TERMS:
-        index = index.join(terms, "term", "left_semi").unionByName(index.where("term IS NULL"))
     index_path = new_run_dir(spark, "lexical_search")
     index.write.option("compression", "zstd").parquet(index_path)
     index = spark.read.parquet(index_path)
@@ -169,7 +167,7 @@ def rank_documents(
         return spark.createDataFrame([], result)
 
     # Each term's weight and owner; terms that too many documents hold weigh nothing.
-    holding = index.where("term IS NOT NULL").groupBy("term").agg(F.sum(F.size("slots")).alias("df"))
+    holding = index.join(terms, "term", "left_semi").groupBy("term").agg(F.sum(F.size("slots")).alias("df"))
     weighted = holding.select(
         "term",
         sum((F.col("df") > share * documents).cast("int") for share in OWNERS).alias("owner"),

@@ -24,6 +24,17 @@ def test_fullest_combination_equals_trying_all():
         assert all(used <= stock[n] for n, used in found.items())
 
 
+def _fewest_possible(stock, capacity):
+    """A lower bound: documents over half the capacity never share, and short ones only fill the room they leave."""
+    bounds = []
+    for short in range(capacity // 2 + 1):
+        alone = sum(n for length, n in stock.items() if length > capacity // 2)
+        room = sum((capacity - length) * n for length, n in stock.items() if capacity // 2 < length <= capacity - short)
+        rest = sum(length * n for length, n in stock.items() if short <= length <= capacity // 2)
+        bounds.append(alone + max(0, -(-(rest - room) // capacity)))
+    return max(bounds)
+
+
 def test_plan_gives_every_document_a_place_of_its_own():
     chance = random.Random(2)
     stock = {chance.randint(1, 99): chance.randint(1, 500) for _ in range(60)}
@@ -38,8 +49,7 @@ def test_plan_gives_every_document_a_place_of_its_own():
     assert used.max() == 1 and used.sum() == sum(n * count for n, count in stock.items())
     filled = used.sum(axis=1)
     assert all(row[:n].all() for row, n in zip(used, filled))  # without gaps
-    fewest = max(used.sum() / 100, sum(count for length, count in stock.items() if length > 50))  # no two long ones fit together
-    assert sequences <= 1.02 * fewest + 1
+    assert sequences <= 1.02 * _fewest_possible(stock, 100)
 
 
 @pytest.mark.parametrize("capacity", [8, 64])
