@@ -11,6 +11,8 @@ document then finds its place by its number among the documents of its length.
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import os
 import re
 from array import array
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,34 +29,52 @@ from pyspark.sql import functions as F
 
 from clickflow.session import new_run_dir
 
-# Tokens never reach across white space, so texts are cut there and the parts remembered.
+# Tokens never reach across white space, so a text may be cut there.
 PARTS = re.compile(r"[^ \n\t\r]+")
-REMEMBERED_PARTS = 500_000  # per Python worker; then the memory starts afresh
-REMEMBERED_LENGTH = 64
+# Text of these characters needs no normalization beyond lower case; it is split into these words.
+PLAIN = re.compile(r"[ \n\t\r!-~À-ÖØ-öø-įı-ž]*")
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9 \n\t\r]+")
+# How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_OF = {chr(b): b for b in _SHOWN} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+END_MARK = "\0"  # closes a word; plain text never holds it
 BATCH_BYTES = 16_000_000
 
 
+def is_plain(text: str) -> bool:
+    return PLAIN.fullmatch(text) is not None and "<|" not in text  # these open the names of special tokens
+
+
 class WordTokenizer:
-    """Ids of a text as 32-bit integers, for tokenizers whose tokens hold no white space."""
+    """Ids of a text as 32-bit integers, for byte-pair tokenizers that close each word with an end mark.
+
+    Plain Latin text goes through tiktoken, which merges the same pairs several times as
+    fast once the end mark is a byte of its own; other parts go through the tokenizers library.
+    """
 
     def __init__(self, model: bytes):
         self.library = tokenizers.Tokenizer.from_buffer(model)
-        self.remembered: dict[str, bytes] = {}
+        end = json.loads(model)["model"]["end_of_word_suffix"]
+        special = {token.content for token in self.library.get_added_tokens_decoder().values()}
+        ranks = {}
+        for token, rank in self.library.get_vocab().items():
+            if token not in special:
+                word = token.removesuffix(end)
+                ranks[bytes(map(BYTE_OF.__getitem__, word)) + END_MARK.encode() * (word != token)] = rank
+        self.merges = tiktoken.Encoding("words", pat_str="[^\\x00]+\\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_plain(self, text: str) -> bytes:
+        words = END_MARK.join(WORDS.findall(text.lower()))
+        return array("I", self.merges.encode_ordinary(words + END_MARK) if words else []).tobytes()
 
     def encode(self, text: str) -> bytes:
-        known = self.remembered
-        if len(known) > REMEMBERED_PARTS:
-            known.clear()
-        parts = PARTS.findall(text)
-        new = [part for part in set(parts) if part not in known]
-        if new:
-            found = self.library.encode_batch_fast(new, add_special_tokens=False)
-            known.update((part, array("I", ids.ids).tobytes()) for part, ids in zip(new, found))
-        encoded = b"".join(map(known.__getitem__, parts))
-        for part in new:
-            if len(part) > REMEMBERED_LENGTH:
-                del known[part]
-        return encoded
+        if is_plain(text):
+            return self.encode_plain(text)
+        encoded = []
+        for plain, parts in itertools.groupby(PARTS.findall(text), key=is_plain):
+            run = " ".join(parts)
+            encoded.append(self.encode_plain(run) if plain else array("I", self.library.encode(run, add_special_tokens=False).ids).tobytes())
+        return b"".join(encoded)
 
 
 @functools.lru_cache(maxsize=2)
@@ -121,11 +142,11 @@ def plan_sequences(stock: dict[int, int], capacity: int) -> tuple[dict[int, np.n
 def tokenize(docs: DataFrame, model: bytes, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Each document's ids closed by `end_id`, with its number among those of its length in its partition.
 
-    `part`, `full` (whole sequences in earlier documents), `last` (length of what is left
+    `part`, `n_tokens`, `full` (whole sequences in earlier documents), `last` (length of what is left
     after its own whole sequences), `nth` (earlier documents with the same `last`), ids.
     """
     closing = array("I", [end_id]).tobytes()
-    names = ["part", "full", "last", "nth", id_col, "ids"]
+    names = ["part", "n_tokens", "full", "last", "nth", id_col, "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = _tokenizer(model), TaskContext.get().partitionId()
@@ -135,21 +156,21 @@ def tokenize(docs: DataFrame, model: bytes, capacity: int, end_id: int, id_col:
             for i, text in enumerate(batch.column(1)):
                 ids = tokenizer.encode(text.as_py() or "") + closing
                 whole, last = divmod(len(ids) // 4, capacity)
-                rows.append((part, full, last, seen[last], ids))
+                rows.append((part, len(ids) // 4, full, last, seen[last], ids))
                 full += whole
                 seen[last] += 1
                 size += len(ids)
                 if size > BATCH_BYTES or i + 1 == batch.num_rows:
-                    parts, fulls, lasts, nths, data = zip(*rows)
+                    parts, lengths, fulls, lasts, nths, data = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(parts, pa.int32()), pa.array(fulls, pa.int64()), pa.array(lasts, pa.int32()), pa.array(nths, pa.int64()),
+                        [pa.array(parts, pa.int32()), pa.array(lengths, pa.int64()), pa.array(fulls, pa.int64()), pa.array(lasts, pa.int32()), pa.array(nths, pa.int64()),
                          batch.column(0).slice(i + 1 - len(rows), len(rows)), pa.array(data, pa.binary())],
                         names=names,
                     )
                     rows, size = [], 0
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(f"`{id_col}`", f"`{text_col}`").mapInArrow(run, f"part int, full bigint, last int, nth bigint, `{id_col}` {kind}, ids binary")
+    return docs.select(f"`{id_col}`", f"`{text_col}`").mapInArrow(run, f"part int, n_tokens bigint, full bigint, last int, nth bigint, `{id_col}` {kind}, ids binary")
 
 
 def pack_best_fit(
@@ -166,18 +187,20 @@ def pack_best_fit(
     path = new_run_dir(spark, "best_fit")
     tokenize(docs, model, capacity, end_id, id_col, text_col).write.option("compression", "zstd").parquet(path)
     tokens = spark.read.parquet(path)
-    n_tokens = F.expr("octet_length(ids) div 4")
 
     # Counts of each length in each partition give every document its number among all of its length.
+    # They are written, so that Spark knows their size when it plans the join: the ids move only if it is large.
     before = Window.partitionBy("last").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = tokens.groupBy("part", "last").agg(F.count(F.lit(1)).alias("n"))
+    path = new_run_dir(spark, "best_fit")
+    counts = tokens.groupBy("part", "last").agg(F.count(F.lit(1)).alias("n"), F.sum(F.expr(f"n_tokens div {capacity}")).alias("full"))
+    counts.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0))).write.parquet(path)
+    counts = spark.read.parquet(path)
     stock = {r["last"]: r["n"] for r in counts.where("last > 0").groupBy("last").agg(F.sum("n").alias("n")).collect()}  # a row for each length
     plan, sequences = plan_sequences(stock, capacity)
-    earlier = counts.select("part", "last", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    fulls = tokens.groupBy("part").agg(F.sum(F.expr(f"octet_length(ids) div {4 * capacity}")).alias("n"))
-    whole = fulls.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("whole"))
-    numbered = tokens.join(earlier, ["part", "last"]).join(F.broadcast(whole), "part").select(
-        "last", (F.col("nth") + F.col("earlier")).alias("nth"), (F.col("full") + F.col("whole") + sequences).alias("first_full"), f"`{id_col}`", "ids"
+    parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each partition
+    whole = counts.groupBy("part").agg(F.sum("full").alias("n")).select("part", F.coalesce(F.sum("n").over(parts), F.lit(0)).alias("whole"))
+    numbered = tokens.join(counts.select("part", "last", "earlier"), ["part", "last"]).join(F.broadcast(whole), "part").select(
+        "last", (F.col("nth") + F.col("earlier")).alias("nth"), (F.col("full") + F.col("whole") + sequences).alias("first_full"), "n_tokens", f"`{id_col}`", "ids"
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +217,11 @@ def pack_best_fit(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence), pa.array(offset)], names=[*batch.schema.names, "sequence", "offset"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    placed = numbered.mapInArrow(place, f"last int, nth bigint, first_full bigint, `{id_col}` {kind}, ids binary, sequence bigint, offset bigint")
+    placed = numbered.mapInArrow(place, f"last int, nth bigint, first_full bigint, n_tokens bigint, `{id_col}` {kind}, ids binary, sequence bigint, offset bigint")
 
     def piece(number):
         start = number * capacity
-        length = F.least(n_tokens - start, F.lit(capacity))
+        length = F.least(F.col("n_tokens") - start, F.lit(capacity))
         is_last = length < capacity
         return F.struct(
             number.cast("int").alias("piece"),
@@ -209,4 +232,4 @@ def pack_best_fit(
             F.substring(F.col("ids"), (start * 4 + 1).cast("int"), (length * 4).cast("int")).alias("ids"),
         )
 
-    return placed.select(f"`{id_col}`", F.inline(F.transform(F.sequence(F.lit(0), F.expr(f"(octet_length(ids) div 4 - 1) div {capacity}")), piece)))
+    return placed.select(f"`{id_col}`", F.inline(F.transform(F.sequence(F.lit(0), F.expr(f"(n_tokens - 1) div {capacity}")), piece)))
