@@ -146,14 +146,19 @@ def order_page_bursts(
     if need_time:
         start = epoch_window_start(F.col("event_time"), window_seconds)
     else:
-        micros = F.unix_micros(F.col(time_col))
-        start = F.timestamp_micros(micros - F.pmod(micros, F.lit(window_seconds * 1_000_000)))
+        start = arrival_interval_start(time_col, window_seconds)
     windows = rows.select("uid", start.alias("window_start"))
     # Times that no timestamp can hold have no window to share.
     counted = windows.where(F.col("window_start").isNotNull()).groupBy("uid", "window_start").agg(F.count(F.lit(1)).alias("visits"))
     return without_members(counted.where(F.col("visits") >= min_visits), members)
 
 
+def arrival_interval_start(time_col: str, seconds: int) -> Column:
+    """Start of the epoch-aligned interval that holds the timestamp."""
+    micros = F.unix_micros(F.col(time_col))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
+
+
 def epoch_window_start(epoch_seconds: Column, window_seconds: int) -> Column:
     """Start of the epoch-aligned tumbling window holding the second (NULL if unrepresentable)."""
     start = epoch_seconds - F.pmod(epoch_seconds, F.lit(window_seconds))

@@ -15,7 +15,7 @@ from clickflow.operators.geo import RegionLookup
 from clickflow.plans import sql_fragments
 from clickflow.schema import REGION_TOTALS_SCHEMA, UID_SCHEMA
 from clickflow.session import new_run_dir
-from clickflow.sinks.commits import CommitStore, TableSpec
+from clickflow.sinks.batches import BatchStore, TableSpec
 from clickflow.sources.tables import read_table
 from clickflow.sources.topics import from_stored_positions
 
@@ -100,7 +100,7 @@ def abnormal_order_users_from_stored_offsets(
 def upsert_region_totals(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge fresh order totals into `vip_increment_analysis` by `(province, dt)`; returns the table."""
     spec = {"vip_increment_analysis": TableSpec(REGION_TOTALS_SCHEMA, ("province", "dt"))}
-    store = CommitStore(spark, store_path or new_run_dir(spark, "region_totals"), spec)
+    store = BatchStore(spark, store_path or new_run_dir(spark, "region_totals"), spec)
     store.create({"vip_increment_analysis": read_table(spark, tables_dir, "vip_increment_analysis")})
     store.commit(0, {"vip_increment_analysis": orders_by_region_batch(spark, tables_dir)})
     return store.read("vip_increment_analysis")
@@ -109,7 +109,7 @@ def upsert_region_totals(spark: SparkSession, tables_dir: str, store_path: str |
 def insert_flagged_users(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Add the users of the daily order-page check to `unpayment_record`; returns the set."""
     spec = {"unpayment_record": TableSpec(UID_SCHEMA, ("uid",))}
-    store = CommitStore(spark, store_path or new_run_dir(spark, "flagged_users"), spec)
+    store = BatchStore(spark, store_path or new_run_dir(spark, "flagged_users"), spec)
     store.create({"unpayment_record": read_table(spark, tables_dir, "unpayment_record")})
     flagged = abnormal_order_users_daily(spark, tables_dir).select("uid").distinct()
     store.commit(0, {"unpayment_record": flagged})

@@ -1,10 +1,10 @@
-"""Writers: day-partitioned text files, the warehouse table and keyed commit stores."""
+"""Writers: day-partitioned text files, the warehouse table and the monitors' tables."""
 
-from clickflow.sinks.commits import CommitStore, TableSpec
+from clickflow.sinks.batches import BatchStore, TableSpec
 from clickflow.sinks.day_files import read_day_files, write_day_files
 from clickflow.sinks.warehouse import read_warehouse, replace_day_partitions, write_warehouse
 
 __all__ = [
-    "CommitStore", "TableSpec", "read_day_files", "write_day_files",
+    "BatchStore", "TableSpec", "read_day_files", "write_day_files",
     "read_warehouse", "replace_day_partitions", "write_warehouse",
 ]
