@@ -5,7 +5,7 @@
     report   NAME EVENTS --day yyyyMMdd                    print a daily report
     orders   TABLES_DIR CHECKPOINT (--kafka SERVERS --topics T,.. | --landing DIR)
     pages    TABLES_DIR CHECKPOINT (--kafka SERVERS --topics T,.. | --landing DIR)
-    publish  (orders | pages) CHECKPOINT OUTPUT            a monitor's tables -> plain Parquet
+    publish  (orders | pages) CHECKPOINT DATABASE          a monitor's tables -> catalog tables
 
 `orders` and `pages` run the two monitors until stopped; TABLES_DIR holds
 `ip_ranges`, `vip_users` and the tables that seed a new sink, which lives
@@ -13,8 +13,8 @@ next to the checkpoint.  Without a checkpoint yet, Kafka is read from the earlie
 offsets, since totals that start from nothing need every message.  EVENTS is a catalog
 table, the warehouse's path or a folder holding `user_behavior.parquet`.
 
-`publish` may run beside the monitor.  It writes each table's committed content to a new
-folder of its name in OUTPUT, and fails where there is one already.
+`publish` may run beside the monitor, again and again.  It makes the current content of each
+of the monitor's tables that of the plain Parquet table of its name in DATABASE, in one step.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from clickflow.operators import reports
 from clickflow.operators.geo import RegionLookup
 from clickflow.plans import log_cleaning
 from clickflow.sinks.day_files import read_day_files
+from clickflow.sinks.published import publish_table
 from clickflow.sinks.warehouse import find_events, merge_day_partitions, replace_day_partitions, warehouse_exists
 from clickflow.sources.tables import read_table
 from clickflow.sources.topics import kafka_messages, landed_messages
@@ -68,10 +69,10 @@ def _parser() -> argparse.ArgumentParser:
         monitor.add_argument("--kafka", help="bootstrap servers")
         monitor.add_argument("--topics", default="app_events,app_events_late")
         monitor.add_argument("--landing", help="folder of landed message files")
-    publish = sub.add_parser("publish", help="write a monitor's tables as plain Parquet")
+    publish = sub.add_parser("publish", help="publish a monitor's tables in a database")
     publish.add_argument("monitor", choices=sorted(STORES))
     publish.add_argument("checkpoint")
-    publish.add_argument("output")
+    publish.add_argument("database")
     return parser
 
 
@@ -103,8 +104,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         REPORTS[args.name](find_events(spark, args.events), args.day).show(truncate=False)
     elif args.command == "publish":
         store = STORES[args.monitor](spark, os.path.join(args.checkpoint, "sink"))
-        for name in store.tables:
-            store.read(name).write.parquet(os.path.join(args.output, name))
+        for name, table in store.tables.items():
+            if table.key:
+                publish_table(store.read(name), f"{args.database}.{name}")
     else:
         sink = os.path.join(args.checkpoint, "sink")
         checkpoint = os.path.join(args.checkpoint, "checkpoint")

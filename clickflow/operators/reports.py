@@ -57,6 +57,19 @@ def study_feedback_all_days(events: DataFrame) -> DataFrame:
     return _count_flags(_feedback_flags(events, "dt"), "dt")
 
 
+def nightly_report(events: DataFrame, day: str) -> DataFrame:
+    """The day's `study_feedback` with its active users and those without a row on an earlier day; always one row."""
+    today = _feedback_flags(events.where(F.col("dt") == F.lit(day)))
+    earlier = events.where(F.col("dt") < F.lit(day)).select("uid").distinct().withColumn("_known", F.lit(True))
+    return today.join(earlier, "uid", "left").agg(
+        F.lit(day).alias("dt"),
+        F.count(F.when(F.col("_started") == 1, 1)).alias("watch_video_count"),
+        F.count(F.when(F.col("_completed") == 1, 1)).alias("complete_video_count"),
+        F.count("uid").alias("active_users"),
+        F.count(F.when(F.col("_known").isNull(), 1)).alias("new_users"),
+    )
+
+
 def users_by_version(events: DataFrame, day: str) -> DataFrame:
     """Distinct users per `(os, version)` on `day`, over all event types."""
     day_rows = events.where(F.col("dt") == F.lit(day))

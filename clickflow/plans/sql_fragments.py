@@ -139,3 +139,25 @@ non_member AS (
 
 def recent(col: str, as_of: str, max_age_days: int) -> str:
     return f"date_diff('day', strptime({col}, '%Y%m%d')::DATE, DATE '{as_of}') <= {max_age_days}"
+
+
+OTHER_COLUMNS_IN_ORDER = ", ".join(f"{c} NULLS FIRST" for c in OTHER_COLUMNS.split(", "))
+
+
+def merged_into_warehouse(lines: str) -> str:
+    """`user_behavior` with the valid lines of a table added; an event with a new row keeps its smallest row."""
+    return f"""
+WITH {PARSED_LOG_LINES.replace('log_lines', lines)},
+new AS (SELECT {RECORD_COLUMNS.replace('phone', mask('phone') + ' AS phone')}, {local_day('event_time')} AS dt FROM valid),
+touched AS (
+  SELECT * FROM new
+  UNION ALL
+  SELECT * FROM user_behavior SEMI JOIN new USING (dt, uid, event_key, event_time)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dt, uid, event_key, event_time ORDER BY {OTHER_COLUMNS_IN_ORDER}) AS rn FROM touched
+)
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
+UNION ALL
+SELECT * FROM user_behavior ANTI JOIN new USING (dt, uid, event_key, event_time)
+"""

@@ -30,3 +30,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of `job` under the shared root."""
     return os.path.join(shared_root(spark), "clickflow", job, uuid.uuid4().hex)
+
+
+def new_database(spark: SparkSession, job: str) -> str:
+    """A fresh database for the tables that one run of `job` keeps, under the shared root."""
+    name = f"{job}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_run_dir(spark, job)}'")
+    return name

@@ -4,6 +4,7 @@ import os
 
 from clickflow.__main__ import main
 from clickflow.schema import REGION_TOTALS_SCHEMA
+from clickflow.session import new_database
 from clickflow.streaming import order_totals
 from tests.rows import line
 
@@ -25,8 +26,12 @@ def test_published_tables_hold_the_latest_totals(spark, scratch):
     store = order_totals.totals_store(spark, os.path.join(scratch, "monitor", "sink"))
     store.create({order_totals.TOTALS: spark.createDataFrame([("p1", "d1", 5), ("p2", "d1", 7)], REGION_TOTALS_SCHEMA)})
     store.commit(0, {order_totals.TOTALS: spark.createDataFrame([("p1", "d1", 9)], REGION_TOTALS_SCHEMA)})
-    out = os.path.join(scratch, "published")
-    main(["publish", "orders", os.path.join(scratch, "monitor"), out], spark=spark)
-    totals = spark.read.parquet(os.path.join(out, order_totals.TOTALS))
-    assert sorted(map(tuple, totals.collect())) == [("p1", "d1", 9), ("p2", "d1", 7)]
-    assert spark.read.parquet(os.path.join(out, order_totals.PROGRESS)).isEmpty()
+    database = new_database(spark, "published")
+    main(["publish", "orders", os.path.join(scratch, "monitor"), database], spark=spark)
+    reader = spark.table(f"{database}.{order_totals.TOTALS}")
+    assert sorted(map(tuple, reader.collect())) == [("p1", "d1", 9), ("p2", "d1", 7)]
+    store.commit(1, {order_totals.TOTALS: spark.createDataFrame([("p2", "d1", 8)], REGION_TOTALS_SCHEMA)})
+    main(["publish", "orders", os.path.join(scratch, "monitor"), database], spark=spark)
+    assert sorted(map(tuple, reader.collect())) == [("p1", "d1", 9), ("p2", "d1", 7)]  # began before the switch
+    assert sorted(map(tuple, spark.table(f"{database}.{order_totals.TOTALS}").collect())) == [("p1", "d1", 9), ("p2", "d1", 8)]
+    assert spark.table(f"{database}.{order_totals.PROGRESS}").isEmpty()
