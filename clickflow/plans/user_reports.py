@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.operators import delays, users, watching
+from clickflow.operators import delays, recommendations, users, watching
 from clickflow.plans import sql_fragments
 from clickflow.sources.tables import read_table
 
@@ -44,6 +44,17 @@ def event_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.event_delay_report(read_table(spark, tables_dir, "topic_messages"))
 
 
+def recommend_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten new videos for every user, learned from what all users have started."""
+    starts = recommendations.video_starts(read_table(spark, tables_dir, "user_behavior"))
+    return recommendations.recommend_videos(spark, starts)
+
+
+def recommendation_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a hidden video is among a user's ten recommended ones, beside the ten most-started ones."""
+    return recommendations.hit_rates(spark, recommendations.video_starts(read_table(spark, tables_dir, "user_behavior")))
+
+
 # Expected results as DuckDB SQL over the same tables (registered as views), used by the tests.
 
 _VIEWINGS = "SELECT * FROM user_behavior WHERE event_key = 'endVideo' AND start_video_time < end_video_time"
