@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import math
 import os
 import re
 from array import array
@@ -26,8 +27,9 @@ from clickflow.llm.batches import add_text_columns
 
 MARK = "▁"  # stands for a space inside pieces
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED_WORDS = 500_000  # per Python worker; then the memory starts afresh
+REMEMBERED_WORDS = 1_000_000  # per Python worker; then the memory starts afresh
 REMEMBERED_LENGTH = 64  # longer words are rarely seen again
+SHORT_WORD = 40
 
 
 class PieceEncoder:
@@ -40,6 +42,7 @@ class PieceEncoder:
         self.pieces = {
             self.library.id_to_piece(i): (-self.library.get_score(i), i) for i in range(size) if not special[i]
         }
+        self.scores = {piece: score for piece, (score, _) in self.pieces.items()}
         if any(MARK in piece.lstrip(MARK) for piece in self.pieces):
             raise ValueError("the vocabulary has pieces that reach across a space, so words can't be encoded separately")
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -48,6 +51,33 @@ class PieceEncoder:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word by merging from the agenda."""
+        symbols = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
+        ids = []
+        for symbol in symbols:
+            found = self.pieces.get(symbol)
+            if found:
+                ids.append(found[1])
+            else:
+                ids.extend(self.bytes[b] for b in symbol.encode())
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        """The symbols left of a short word: its agenda is a plain list, one score for each pair, so looking it through is cheap."""
+        score, never = self.scores.get, math.inf
+        symbols = list(word)
+        agenda = [score(a + b, never) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < never:
+            at = agenda.index(best)  # the leftmost among equals
+            symbols[at] += symbols.pop(at + 1)
+            del agenda[at]
+            if at:
+                agenda[at - 1] = score(symbols[at - 1] + symbols[at], never)
+            if at < len(agenda):
+                agenda[at] = score(symbols[at] + symbols[at + 1], never)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The symbols left of a long word, whose agenda is a heap."""
         pieces = self.pieces
         symbols: list[str] = list(word)
         n = len(symbols)
@@ -75,15 +105,7 @@ class PieceEncoder:
                 found = pieces.get(symbols[previous] + symbols[left])
                 if found:
                     heapq.heappush(agenda, (found[0], previous, left, length + len(symbols[previous])))
-        ids = []
-        for symbol in symbols:
-            if symbol:
-                found = pieces.get(symbol)
-                if found:
-                    ids.append(found[1])
-                else:
-                    ids.extend(self.bytes[b] for b in symbol.encode())
-        return ids
+        return [symbol for symbol in symbols if symbol]
 
     def learn(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words, check them against the library, and return their ids as 32-bit integers."""
