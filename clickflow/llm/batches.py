@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 SLICE_CHARS = 4_000_000
 
 
-def text_slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive slices that keep to `SLICE_CHARS`."""
+def text_slices(texts: list[str], most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive slices of at most `most` characters, or of one longer text."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_CHARS:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text)

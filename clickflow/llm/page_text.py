@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clickflow.llm.batches import add_text_columns
+from clickflow.llm.batches import add_text_columns, text_slices
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,6 +32,8 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset foo
 PATH_SIZE, WORD_SIZE, STATISTICS = 256, 16, 4
 HIDDEN_UNITS = 16
 PAGES_AT_ONCE = 128
+BLOCKS_AT_ONCE = 20_000  # pages labelled together are padded to the longest, and hold no more than this (or are one page)
+CHARS_AT_ONCE = 500_000  # a block takes about a kilobyte while it is labelled, however short it is
 REMEMBERED_CHARS = 500  # longer attributes are read each time, which bounds the memory of the cache
 
 _NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
@@ -211,8 +213,10 @@ def label(model: Labeller, pages: list[np.ndarray]) -> list[np.ndarray]:
     """For every block of every page, the chance that it belongs to the main text."""
     out: list[np.ndarray] = [np.zeros(0)] * len(pages)
     order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-    for start in range(0, len(order), PAGES_AT_ONCE):
-        chosen = order[start : start + PAGES_AT_ONCE]
+    while order:
+        # The longest left come first, so their length bounds how many pages go together.
+        together = min(PAGES_AT_ONCE, max(1, BLOCKS_AT_ONCE // len(pages[order[-1]])))
+        order, chosen = order[:-together], order[-together:]
         x, back, _ = _batch([pages[i] for i in chosen])
         column = np.arange(len(chosen))
         states = np.concatenate([_lstm(x, model.forward)[0], _lstm(x[back, column], model.backward)[0][back, column]], axis=2)
@@ -344,6 +348,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     model = trained_labeller()
 
     def compute(texts: list[str]) -> list[pa.Array]:
-        return [pa.array(main_texts(model, texts), pa.string())]
+        slices = text_slices(texts, CHARS_AT_ONCE)
+        return [pa.array([text for start, end in slices for text in main_texts(model, texts[start:end])], pa.string())]
 
     return add_text_columns(pages, html_col, [T.StructField(text_col, T.StringType())], compute, keep_text=False)

@@ -1,6 +1,7 @@
 """Secrets, personal data and page text on small made-up texts; no credential or person is real."""
 
 import random
+import tracemalloc
 import re
 
 import numpy as np
@@ -127,3 +128,15 @@ def test_labels_of_generated_pages():
         chance = page_text.label(model, [np.stack([f for _, f in page_text.blocks(page)])])[0]
         wrong, total = wrong + ((chance >= 0.5) != np.array(labels)).sum(), total + len(labels)
     assert wrong / total < 0.02
+
+
+def test_a_page_of_very_many_blocks_takes_bounded_memory():
+    model = page_text.trained_labeller()
+    short, long = "<article><p>Some words of the text.</p></article>", "<article>" + "<p>a b</p>" * 50_000 + "</article>"
+    alone = page_text.main_texts(model, [short])
+    tracemalloc.start()
+    texts = page_text.main_texts(model, [short] * 100 + [long] + [short] * 27)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    assert texts[:100] + texts[101:] == alone * 127 and set(texts[100].split("\n")) <= {"a b", ""}
