@@ -5,7 +5,9 @@ lists nearest to it.  A further dimension gives all vectors one length, which tu
 largest inner product into the smallest distance.  Vectors are rotated at random, so any
 few dimensions estimate the whole distance: the scan adds up distances one block of
 columns at a time and abandons candidates whose partial distance makes it improbable
-that they are among the nearest.  Those that remain are scored exactly.
+that they are among the nearest.  Those that remain are scored exactly.  The nearest few
+lists of a query are searched first; the score of the last of its best candidates so far
+goes with it into the others, which return only what is better.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ LIST_VECTORS = 500  # aimed at for each list
 MOST_LISTS = 4096
 COLUMNS = 16  # dimensions added between two tests
 DOUBT = 2.1  # the higher, the fewer near vectors are abandoned by mistake
+FIRST_LISTS = 4  # a query's nearest lists, searched before the others
 BLOCK_VECTORS = 20_000  # most vectors and most queries of a list that meet in one task
 BLOCK_QUERIES = 2_000
 
@@ -81,13 +84,15 @@ def learn_lists(sample: np.ndarray, length: float, lists: int, k: int) -> Lists:
     return Lists(rotation, length, centroids, scanned)
 
 
-def scan(query: np.ndarray, blocks: list[np.ndarray], k: int) -> np.ndarray:
-    """Rows that may be among the `k` nearest to a query; `blocks` hold the columns of all rows."""
+def scan(query: np.ndarray, blocks: list[np.ndarray], k: int, limit: float = np.inf) -> np.ndarray:
+    """Rows that may be among the `k` nearest to a query and within a squared distance; `blocks` hold the columns of all rows."""
     width = sum(b.shape[1] for b in blocks)
     starts = np.cumsum([0, *(b.shape[1] for b in blocks)])
-    first = min(len(blocks[0]), 4 * k)
+    first = min(len(blocks[0]), 4 * k) if limit == np.inf else 0
     whole = sum(((b[:first] - query[s : s + b.shape[1]]) ** 2).sum(axis=1) for b, s in zip(blocks, starts))
-    limit = np.partition(whole, k - 1)[k - 1] * (1 + 1e-9) + 1e-12 if first >= k else np.inf
+    if first >= k:
+        limit = np.partition(whole, k - 1)[k - 1]
+    limit = limit * (1 + 1e-9) + 1e-12
     left = np.arange(first, len(blocks[0]))
     partial = np.zeros(len(left))
     for block, start in zip(blocks, starts):
@@ -152,27 +157,25 @@ def nearest_vectors(
                 enough = (np.cumsum(sizes[order], axis=1) - sizes[order] <= k) | (np.arange(order.shape[1]) < model.scanned)
                 query, place = np.nonzero(enough & (sizes[order] > 0))
                 taken = batch.take(pa.array(query))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(order[query, place].astype(np.int32))], names=["query_id", "row", "vector", "list"])
+                # The first lists hold enough candidates between them.
+                before = (np.cumsum(sizes[order], axis=1) - sizes[order])[query, place]
+                columns = [*taken.columns, pa.array(order[query, place].astype(np.int32)), pa.array((place < FIRST_LISTS) | (before <= k))]
+                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "row", "vector", "list", "is_first"])
 
     path = new_run_dir(spark, "nearest_vectors")
     queries = placed.where("is_query").select(F.col("id").alias("query_id"), "row", "vector")
-    queries.mapInArrow(probe, "query_id bigint, row bigint, vector array<double>, list int").write.parquet(path)
+    queries.mapInArrow(probe, "query_id bigint, row bigint, vector array<double>, list int, is_first boolean").write.parquet(path)
     probes = spark.read.parquet(path)
 
     # A large list is dealt out in blocks of vectors, and many queries of it in blocks of queries.
     def blocks(rows: DataFrame, most: int, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name))
 
-    grid = F.broadcast(blocks(placed, BLOCK_VECTORS, "of_vectors").join(blocks(probes, BLOCK_QUERIES, "of_queries"), "list"))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
         return rows.join(grid, "list").select(
             "*", F.pmod(F.xxhash64("row"), F.col(own)).cast("int").alias(f"{own}_block"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
         )
 
-    left = dealt(probes, "of_queries", "of_vectors").select("list", "of_queries_block", "of_vectors_block", "query_id", "row", "vector")
-    right = dealt(placed, "of_vectors", "of_queries").select("list", "of_queries_block", "of_vectors_block", "id", "row", "vector")
-
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         names = ["query_id", "query_row", "id", "score"]
         if not asked.num_rows or not held.num_rows:
@@ -183,15 +186,34 @@ def nearest_vectors(
         columns = [np.ascontiguousarray(rotated[:, s : s + COLUMNS]) for s in range(0, rotated.shape[1], COLUMNS)]
         wanted = _matrix(asked["vector"], model.dimensions)
         out = []
-        for query_id, row, query, turned in zip(asked["query_id"].to_numpy(), asked["row"].to_numpy(), wanted, model.place(wanted, query=True)):
-            near = scan(turned, columns, k + 1)  # the query's own row may be among them
+        placed_queries = model.place(wanted, query=True)
+        # All vectors have one length there, so a score stands for a distance.
+        limits = (wanted**2).sum(axis=1) + model.length**2 - 2 * asked["least"].to_numpy()
+        for query_id, row, query, turned, least, limit in zip(
+            asked["query_id"].to_numpy(), asked["row"].to_numpy(), wanted, placed_queries, asked["least"].to_numpy(), limits
+        ):
+            near = scan(turned, columns, k + 1, limit)  # the query's own row may be among them
             near = near[rows[near] != row]
             score = (originals[near] * query).sum(axis=1)
+            near, score = near[score >= least], score[score >= least]
             best = np.lexsort((ids[near], -score))[:k]
             out.append((np.full(len(best), query_id), np.full(len(best), row), ids[near][best], score[best]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
 
     key = ["list", "of_queries_block", "of_vectors_block"]
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(search, "query_id bigint, query_row bigint, id bigint, score double")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+    def best_in_lists(probes: DataFrame) -> DataFrame:
+        grid = F.broadcast(blocks(placed, BLOCK_VECTORS, "of_vectors").join(blocks(probes, BLOCK_QUERIES, "of_queries"), "list"))
+        left = dealt(probes, grid, "of_queries", "of_vectors").select(*key, "query_id", "row", "vector", "least")
+        right = dealt(placed, grid, "of_vectors", "of_queries").select(*key, "id", "row", "vector")
+        found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(search, "query_id bigint, query_row bigint, id bigint, score double")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    path = new_run_dir(spark, "nearest_vectors")
+    best_in_lists(probes.where("is_first").withColumn("least", F.lit(float("-inf")))).write.parquet(path)
+    first = spark.read.parquet(path)
+    last = first.where(F.col("rank") == k).select(F.col("query_row").alias("row"), F.col("score").alias("least"))
+    others = probes.where("NOT is_first").join(last, "row", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    found = first.unionByName(best_in_lists(others)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
