@@ -27,12 +27,15 @@ LEARNED = "key"  # the kind of findings that only the network reports
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-RECALL = 0.95
+# The name of a digest's algorithm belongs to the text before it.
+_CANDIDATE = re.compile(r"(?:sha(?:1|256|384|512)-)?([A-Za-z0-9+/_=-]{16,})")
+RECALL = 0.98
 
 BEFORE, INSIDE, AFTER = 20, 44, 12
 WIDTH = BEFORE + INSIDE + AFTER
 EMBEDDED, FILTERS, REACH = 8, 24, 5
+# Where the convolution starts for the text before a string, the string and the text after it.
+REGIONS = (slice(0, BEFORE - 1), slice(BEFORE, BEFORE + INSIDE), slice(BEFORE + INSIDE, WIDTH - REACH + 1))
 _OTHER, _PADDING = 95, 96
 SPAN = T.StructType(
     [T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("chance", T.DoubleType())]
@@ -55,8 +58,8 @@ def other_candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple
         while k < len(known) and known[k][0] < m.end():
             reached = max(reached, known[k][1])
             k += 1
-        if reached <= m.start() and any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]):
-            out.append((m.start(), m.end()))
+        if reached <= m.start() and any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1]):
+            out.append(m.span(1))
     return out
 
 
@@ -67,17 +70,18 @@ def parts(start: int, end: int) -> list[tuple[int, int]]:
 
 
 def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Character codes of each span's beginning and of the text before and after it."""
-    rows = np.full((len(spans), WIDTH), _PADDING, np.uint8)
-    for row, (start, end) in zip(rows, spans):
-        for at, part in ((BEFORE - min(start, BEFORE), text[max(0, start - BEFORE) : start]), (BEFORE, text[start : min(end, start + INSIDE)]), (BEFORE + INSIDE, text[end : end + AFTER])):
-            row[at : at + len(part)] = [ord(c) - 32 if " " <= c <= "~" else _OTHER for c in part]
+    """Character codes of each part of each span, between the text before and after the whole span."""
+    cut = [(start, end, *part) for start, end in spans for part in parts(start, end)]
+    rows = np.full((len(cut), WIDTH), _PADDING, np.uint8)
+    for row, (start, end, first, last) in zip(rows, cut):
+        for at, piece in ((BEFORE - min(start, BEFORE), text[max(0, start - BEFORE) : start]), (BEFORE, text[first:last]), (BEFORE + INSIDE, text[end : end + AFTER])):
+            row[at : at + len(piece)] = [ord(c) - 32 if " " <= c <= "~" else _OTHER for c in piece]
     return rows
 
 
 @dataclass(frozen=True)
 class KeyNetwork:
-    """An embedding, one convolution pooled over string and context apart, and an output layer."""
+    """An embedding, one convolution pooled apart over the string and what is before and after it, and an output layer."""
 
     embedding: np.ndarray
     convolution: np.ndarray
@@ -98,8 +102,8 @@ def _forward(embedding: np.ndarray, convolution: np.ndarray, out: np.ndarray, co
     embedded = embedding[codes]
     patches = np.concatenate([embedded[:, k : k + steps] for k in range(REACH)], axis=2)
     active = np.maximum(patches @ convolution[:-1] + convolution[-1], 0)
-    inside, context = active[:, BEFORE : BEFORE + INSIDE], active[:, : BEFORE - 1]
-    pooled = np.concatenate([inside.max(axis=1), inside.mean(axis=1), context.max(axis=1)], axis=1)
+    inside = active[:, BEFORE : BEFORE + INSIDE]
+    pooled = np.concatenate([inside.mean(axis=1), *(active[:, region].max(axis=1) for region in REGIONS)], axis=1)
     return pooled @ out[:-1] + out[-1], pooled, active, patches
 
 
@@ -111,12 +115,28 @@ def made_up_finding(rng: random.Random) -> tuple[str, int, int, bool]:
     def word(least: int = 2, most: int = 9) -> str:
         return "".join(rng.choice("aeiourn" if i % 2 else lower) for i in range(rng.randint(least, most)))
 
-    secret = rng.random() < 0.5
+    def drawn(alphabet: str, least: int, most: int) -> str:
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(least, most)))
+
+    secret = rng.random() < 0.45
     if secret:
         alphabet = rng.choice([mixed, mixed + "+/", mixed + "_-", lower + digits, "0123456789abcdef", "0123456789ABCDEF", lower.upper() + digits])
         value = "".join(rng.choice(alphabet) for _ in range(rng.choice([20, 24, 32, 40, 43, 64])))
         value = rng.choice(["", "", "", "ghp_", "sk-", "xoxb-", "AIza"]) + value
+        if rng.random() < 0.3:  # a key at the end of a path or name
+            joint = rng.choice("/_-")
+            value = joint.join(word() for _ in range(rng.randint(1, 3))) + joint + value
         before = rng.choice(["key: ", "auth=", "Bearer ", "credentials ", 'SECRET_KEY="', "private_key = ", "pass ", "Authorization: ", f"{word()} ", f"{word()}: "])
+    elif rng.random() < 0.4:  # strings that look random but open nothing: images, digests, ids, product codes
+        before, value = rng.choice([
+            lambda: (rng.choice(["data:image/png;base64,", "data:image/jpeg;base64,", "data:font/woff2;base64,", "url(data:image/gif;base64,"]), drawn(mixed + "+/", 40, 200)),
+            lambda: (rng.choice(['"integrity": "sha512-', 'integrity="sha384-', "checksum sha256-", " sha1-", "sha512-"]), drawn(mixed + "+/", 27, 86) + "=="),
+            lambda: (rng.choice(["checksum: ", "digest ", "Checksum=", 'etag: "', "sha256 "]), drawn(mixed + "+/", 24, 64)),
+            lambda: (rng.choice([f"{word()} ", "id=", "uuid: ", "("]), "-".join(drawn("0123456789abcdef", n, n) for n in (8, 4, 4, 4, 12))),
+            lambda: (rng.choice([f"{word()} ", "model ", "part no. ", "("]), "-".join(
+                rng.choice([word(3, 8).upper(), drawn(lower.upper(), 1, 3) + drawn(digits, 2, 5), drawn(digits, 2, 5) + drawn(lower.upper(), 0, 2)]) for _ in range(rng.randint(3, 5))
+            ) + f"-{rng.randint(1, 2030)}"),
+        ])()
     else:
         value = rng.choice([
             lambda: "-".join(word() for _ in range(rng.randint(3, 7))) + f"-{rng.randint(1, 2030)}",
@@ -134,17 +154,19 @@ def made_up_finding(rng: random.Random) -> tuple[str, int, int, bool]:
 
 
 @functools.lru_cache(maxsize=1)
-def trained_network(findings: int = 6000, steps: int = 500, recall: float = RECALL) -> KeyNetwork:
+def trained_network(findings: int = 6000, steps: int = 900, recall: float = RECALL) -> KeyNetwork:
     """Train on generated findings, calibrate and set the threshold on a held-out quarter."""
     rng, random_state = random.Random(3), np.random.default_rng(3)
     made = [made_up_finding(rng) for _ in range(findings)]
-    codes = np.concatenate([windows(text, [(start, end)]) for text, start, end, _ in made])
+    # A key's last part is always random characters; any part of a harmless string is harmless.
+    cut = [windows(text, [(start, end)]) for text, start, end, _ in made]
+    codes = np.stack([own[-1] if is_secret else rng.choice(own) for own, (*_, is_secret) in zip(cut, made)])
     secret = np.array([m[3] for m in made], float)
     fitted = findings * 3 // 4
     weights = [
         random_state.normal(size=(_PADDING + 1, EMBEDDED)) * 0.3,
         random_state.normal(size=(REACH * EMBEDDED + 1, FILTERS)) * 0.2,
-        random_state.normal(size=3 * FILTERS + 1) * 0.1,
+        random_state.normal(size=4 * FILTERS + 1) * 0.1,
     ]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     n_steps = WIDTH - REACH + 1
@@ -155,10 +177,9 @@ def trained_network(findings: int = 6000, steps: int = 500, recall: float = RECA
         d_pooled = error[:, None] * weights[2][:-1]
         d_active = np.zeros_like(active)
         at, filters = np.arange(len(chosen))[:, None], np.arange(FILTERS)
-        inside = active[:, BEFORE : BEFORE + INSIDE]
-        d_active[:, BEFORE : BEFORE + INSIDE] += d_pooled[:, None, FILTERS : 2 * FILTERS] / inside.shape[1]
-        d_active[at, BEFORE + inside.argmax(axis=1), filters] += d_pooled[:, :FILTERS]
-        d_active[at, active[:, : BEFORE - 1].argmax(axis=1), filters] += d_pooled[:, 2 * FILTERS :]
+        d_active[:, BEFORE : BEFORE + INSIDE] += d_pooled[:, None, :FILTERS] / INSIDE
+        for i, region in enumerate(REGIONS, 1):
+            d_active[at, region.start + active[:, region].argmax(axis=1), filters] += d_pooled[:, i * FILTERS : (i + 1) * FILTERS]
         d_active *= active > 0
         flat = d_active.reshape(-1, FILTERS)
         d_patches = d_active @ weights[1][:-1].T
@@ -187,11 +208,10 @@ def trained_network(findings: int = 6000, steps: int = 500, recall: float = RECA
 
 def highest_chances(network: KeyNetwork, texts: list[str], spans: list[list[tuple[int, int]]]) -> np.ndarray:
     """The chance of every span of every text: that of its likeliest part, as a key may follow a long path or name."""
-    cut = [[parts(*span) for span in own] for own in spans]
-    counts = [len(p) for own in cut for p in own]
+    counts = [len(parts(*span)) for own in spans for span in own]
     if not counts:
         return np.zeros(0)
-    chance = network.chance(np.concatenate([windows(t, [part for p in own for part in p]) for t, own in zip(texts, cut)]))
+    chance = network.chance(np.concatenate([windows(t, own) for t, own in zip(texts, spans)]))
     return np.maximum.reduceat(chance, np.cumsum([0, *counts[:-1]]))
 
 
