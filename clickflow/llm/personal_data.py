@@ -10,6 +10,8 @@ Everything is DataFrame operations, and texts are read once and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,28 +36,47 @@ _HINTS = {
 # that makes one part of an address or name is taken along, so that the time stays linear.
 _CANDIDATE = r"(?<![A-Za-z0-9+@._-])[A-Za-z]{0,3}[0-9][0-9A-Za-z]*+(?:[/.-]++[0-9A-Za-z]++)*+[@_]?+"
 _LEAST_DIGITS = 5
-_CONTEXT_CHARS = 60
 TRUSTED = 0.6  # least confidence of a pattern that finds identifiers
 LEAST_SEEDS = 3  # different known identifiers a pattern must have been seen with
-ROUNDS = 2
+ROUNDS = 3
+
+
+def _running(values: Column, field: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array of structs whose field is combined with that of all earlier ones.
+
+    Each pass combines over twice the distance of the one before it, so n values take
+    n log n steps; adding to an array value by value would copy it every time.
+    """
+
+    def passes(given: Column) -> Column:
+        distances = F.slice(F.array(*[F.lit(1 << bit) for bit in range(31)]), 1, F.length(F.bin(F.size(given))))
+        return F.aggregate(
+            distances,
+            given,
+            lambda done, distance: F.transform(
+                done, lambda x, i: x.withField(field, combine(x[field], F.coalesce(F.get(done, i - distance)[field], F.lit(0))))
+            ),
+        )
+
+    return F.transform(F.array(values), passes)[0]  # so that the values are computed once
 
 
 def _located(text: Column, pattern: str, hint: str, kind: str) -> Column:
-    """All leftmost matches as an array of (start, end, value, kind), counted in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    lengths = F.transform(F.split(text, pattern, -1), lambda x: F.length(x).cast("long"))
-    matched = F.transform(found, lambda x: F.length(x).cast("long"))
-    # The i-th match starts after i gaps and i - 1 matches.
-    steps = F.zip_with(lengths, matched, lambda gap, own: F.coalesce(gap, F.lit(0)) + F.coalesce(own, F.lit(0)))
-    ends = F.aggregate(
-        F.slice(steps, 1, F.size(found)),
-        F.array().cast("array<bigint>"),
-        lambda done, step: F.array_append(done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + step),
+    """All leftmost matches as an array of (start, end, value, kind, gap), counted in code points.
+
+    The gap is the text between a match and the one before it.
+    """
+    pieces = F.zip_with(
+        F.split(text, pattern, -1),
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"), (F.length(gap) + F.coalesce(F.length(value), F.lit(0))).cast("long").alias("end")),
     )
-    spans = F.zip_with(
-        ends, found, lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), F.lit(kind).alias("kind"))
+    matches = F.filter(_running(pieces, "end", lambda own, earlier: own + earlier), lambda piece: piece["value"].isNotNull())
+    spans = F.transform(
+        matches,
+        lambda m: F.struct((m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"), m["value"].alias("value"), F.lit(kind).alias("kind"), m["gap"].alias("gap")),
     )
-    return F.when(text.rlike(hint), spans).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,value:string,kind:string>>"))
+    return F.when(text.rlike(hint), spans).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,value:string,kind:string,gap:string>>"))
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -84,48 +105,65 @@ def _checks(kind: str, value: Column) -> Column:
 
 
 def known_spans(text: Column) -> Column:
-    """Spans of the four fixed kinds by start, then kind: array of (start, end, value, kind)."""
+    """Spans of the four fixed kinds by start, then kind: array of (start, end, value, kind, gap)."""
     text = F.coalesce(text, F.lit(""))
     found = [_valid(k, _located(text, _PATTERNS[k], _HINTS[k], k)) for k in KINDS]
     rank = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
-    keyed = F.transform(F.concat(*found), lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["value"], s["kind"]))
-    return F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"], s["end"], s["value"], s["kind"]))
+    keyed = F.transform(F.concat(*found), lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s.alias("span")))
+    return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a position, in lower case and without digits; empty if there are fewer."""
-    before = F.substring(text, F.greatest(start - _CONTEXT_CHARS, F.lit(0)).cast("int") + 1, F.least(start, F.lit(_CONTEXT_CHARS)).cast("int"))
-    return F.regexp_extract(F.lower(before), r"(?:^|\s)([^\s0-9]+\s+[^\s0-9]+)[\s(\"']*$", 1)
+def _apart(codes: Column, known: Column) -> Column:
+    """The codes that share no character with a known span; codes don't overlap each other."""
+    both = F.concat(
+        F.transform(known, lambda k: F.struct(k["start"].alias("start"), F.lit(False).alias("is_code"), k["end"].alias("reach"), k.alias("span"))),
+        F.transform(codes, lambda c: F.struct(c["start"].alias("start"), F.lit(True).alias("is_code"), F.lit(0).cast("long").alias("reach"), c.alias("span"))),
+    )
+    ordered = _running(F.array_sort(both), "reach", F.greatest)
+
+    def free(own: Column) -> Column:
+        # Known spans that begin before a code end before it, and what comes next begins after it.
+        return F.filter(
+            own, lambda x, i: x["is_code"] & (x["reach"] <= x["start"]) & F.coalesce(F.get(own, i + 1)["start"] >= x["span"]["end"], F.lit(True))
+        )
+
+    return F.transform(F.transform(F.array(ordered), free)[0], lambda x: x["span"])
+
+
+def _with_pattern(spans: Column) -> Column:
+    """Each span with the two words before it, in lower case and without digits; empty if there are fewer."""
+
+    def pattern(span: Column) -> Column:
+        # A match right before the gap belongs to the gap's first word; the digit keeps that word out.
+        before = F.when(span["start"] > F.length(span["gap"]), F.concat(F.lit("0"), span["gap"])).otherwise(span["gap"])
+        return F.regexp_extract(F.lower(before), r"(?:^|\s)([^\s0-9]++\s++[^\s0-9]++)[\s(\"']*+$", 1)
+
+    return F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["value"], s["kind"], pattern(s).alias("pattern")))
 
 
 def _bare(span: Column) -> Column:
     return F.struct(span["start"], span["end"], span["value"], span["kind"])
 
 
-def trusted_patterns(occurrences: DataFrame) -> DataFrame:
-    """Patterns that mostly precede personal data, from rows of (pattern, value, known).
+def trusted_patterns(edges: DataFrame) -> DataFrame:
+    """Patterns that mostly precede personal data, from distinct rows of (pattern, value, known).
 
     A pattern's confidence is the mean score of the different values behind it, with one
-    unknown value added; a value scores 1 if it is known, else its best pattern's
-    confidence.
+    unknown value added.  A known value scores 1, another the confidence of the best
+    trusted pattern before it.  So what a trusted pattern finds vouches in the next round
+    for the other patterns it is seen with, and for nothing if no pattern is trusted.
     """
-    edges = occurrences.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("known").alias("known"))
-    seeded = edges.withColumn("score", F.col("known").cast("double"))
-
-    def confidence(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.sum(F.col("known").cast("int")).alias("seeds")
-        )
-
-    patterns = confidence(seeded)
-    for _ in range(ROUNDS - 1):
-        # Patterns without a known value can't be trusted, so their edges need no score.
-        best = edges.join(patterns.where("seeds > 0"), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
-        rescored = edges.join(best, "value", "left").withColumn(
-            "score", F.when(F.col("known"), F.lit(1.0)).otherwise(F.coalesce("best", F.lit(0.0)))
+    scored = edges.withColumn("score", F.col("known").cast("double"))
+    for step in range(ROUNDS):
+        patterns = scored.groupBy("pattern").agg(
+            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.count_if(F.col("score") >= TRUSTED).alias("seeds")
         )
-        patterns = confidence(rescored)
-    return patterns.where((F.col("confidence") >= TRUSTED) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
+        trusted = patterns.where((F.col("confidence") >= TRUSTED) & (F.col("seeds") >= LEAST_SEEDS))
+        if step < ROUNDS - 1:
+            best = edges.join(trusted, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
+            score = F.when(F.col("known"), F.lit(1.0)).otherwise(F.coalesce("best", F.lit(0.0)))
+            scored = edges.join(best, "value", "left").withColumn("score", score)
+    return trusted.select("pattern")
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,18 +181,16 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, key_col: str = "doc
     )
     found = docs.select(F.col(f"`{key_col}`").alias("key"), text.alias("text"), known_spans(text).alias("known"), codes.alias("codes"))
     path = new_run_dir(spark, "personal_data")
-    apart = F.filter("codes", lambda c: ~F.exists("known", lambda k: (c["start"] < k["end"]) & (k["start"] < c["end"])))
-
-    def with_pattern(spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["value"], s["kind"], _context(F.col("text"), s["start"]).alias("pattern")))
-
     found.select(
-        "key", F.xxhash64("text").alias("text_hash"), with_pattern(F.col("known")).alias("known"), with_pattern(apart).alias("codes")
+        "key", F.xxhash64("text").alias("text_hash"), _with_pattern(F.col("known")).alias("known"), _with_pattern(_apart(F.col("codes"), F.col("known"))).alias("codes")
     ).write.parquet(path)
     rows = spark.read.parquet(path)
     seeds = rows.select(F.explode("known").alias("s")).select("s.pattern", "s.value", F.lit(True).alias("known"))
     unknown = rows.select("key", "text_hash", F.explode("codes").alias("s")).where("s.pattern <> ''")
-    trusted = trusted_patterns(seeds.unionByName(unknown.select("s.pattern", "s.value", F.lit(False).alias("known"))))
+    occurrences = seeds.where("pattern <> ''").unionByName(unknown.select("s.pattern", "s.value", F.lit(False).alias("known")))
+    edges_path = new_run_dir(spark, "personal_data_edges")
+    occurrences.groupBy("pattern", "value").agg(F.max("known").alias("known")).write.parquet(edges_path)
+    trusted = trusted_patterns(spark.read.parquet(edges_path))
     discovered = (
         unknown.withColumn("pattern", F.col("s.pattern"))
         .join(trusted, "pattern", "left_semi")

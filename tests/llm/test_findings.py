@@ -1,8 +1,9 @@
 """Secrets, personal data and page text on small made-up texts; no credential or person is real."""
 
 import random
-import tracemalloc
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -31,7 +32,7 @@ def test_fixed_secrets_and_masking(spark):
 def test_network_on_findings_it_has_not_seen():
     network, rng = secrets.trained_network(), random.Random(1234)
     made = [secrets.made_up_finding(rng) for _ in range(1000)]
-    chance = network.chance(np.concatenate([secrets.windows(t, [(s, e)]) for t, s, e, _ in made]))
+    chance = secrets.highest_chances(network, [t for t, *_ in made], [[(s, e)] for _, s, e, _ in made])
     truth = np.array([m[3] for m in made])
     assert (chance[truth] >= network.threshold).mean() > 0.9
     assert (chance[~truth] >= network.threshold).mean() < 0.02
@@ -47,6 +48,17 @@ def test_keys_within_long_strings():
     assert [[(f["start"], f["end"], f["kind"]) for f in own] for own in found] == [[(4, 4 + len(s), "key")] for s in strings[:3]] + [[], []]
 
 
+def test_random_looking_strings_that_open_nothing():
+    # Made-up image data, digests, ids and product codes.
+    rng = random.Random(99)
+    data = "".join(rng.choice("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789+/") for _ in range(3000))
+    texts = [
+        f'<img src="data:image/png;base64,{data}" alt="x">', f'"integrity": "sha512-{data[:86]}=="', f"lodash sha512-{data[100:186]}== ok",
+        "order MODEL-XR2000-SERIES-2024B today", "row 550e8400-e29b-41d4-a716-446655440000 is new",
+    ]
+    assert secrets.find_in_texts(secrets.trained_network(), texts) == [[]] * len(texts)
+
+
 def found_personal(spark, texts):
     return {r.doc_id: r for r in personal_data.find_personal_data(spark, frame(spark, texts)).collect()}
 
@@ -96,6 +108,39 @@ def test_identifiers_end_where_their_last_letter_or_digit_does(spark):
         assert [s.value for s in found[i].discovered] == values, text[:60]
 
 
+def test_found_identifiers_lead_to_further_patterns(spark):
+    # Made-up numbers: the second wording never stands before a phone number with a plus sign.
+    seeds = [f"please call me +1 743 555 01{i:02d} today" for i in range(30)]
+    shared = [f"{words} 743-555-02{i:02d} today" for i in range(8) for words in ("please call me", "my extension is")]
+    found = found_personal(spark, [*seeds, *shared, "my extension is 743-555-0299", "the chapter is 743-555-0299"])
+    assert [s.value for s in found[46].discovered] == ["743-555-0299"]
+    assert found[47].discovered == []
+
+
+def test_two_long_words_are_a_context(spark):
+    words = "kontaktnummernverzeichnis" * 3 + " " + "rufbereitschaftsnummer" * 3
+    found = found_personal(spark, [*(f"{words} +1 743 555 01{i:02d}" for i in range(8)), f"{words} 743-555-0199"])
+    assert [s.value for s in found[8].discovered] == ["743-555-0199"]
+
+
+def test_texts_full_of_numbers(spark):
+    # Made-up addresses; a hundred thousand in one text, each beside a code that is none.
+    n = 100_000
+    text = "".join(f"10.0.{i % 256}.7 x{i + 10_000_000} " for i in range(n))
+    start = time.monotonic()
+    found = found_personal(spark, [text])[0]
+    assert time.monotonic() - start < 60
+    assert len(found.known) == n and found.discovered == []
+    assert all(text[s.start : s.end] == s.value for s in found.known[:: n // 50])
+
+
+def test_no_rows_and_repeated_rows(spark):
+    assert personal_data.find_personal_data(spark, frame(spark, [])).collect() == []
+    assert secrets.find_secrets(frame(spark, [])).collect() == []
+    twice = frame(spark, ["a@b.co"]).union(frame(spark, ["a@b.co"]))
+    assert [len(r.known) for r in personal_data.find_personal_data(spark, twice).collect()] == [1, 1]
+
+
 def test_blocks_survive_broken_markup():
     page = "<p>a &amp; b<br>c <b>d<p>e</div></p><script>var t='</p>'</script><!-- x <p> --><li>f<li>g < h<style>i"
     assert [t for t, _ in page_text.blocks(page)] == ["a & b c d", "e", "f", "g < h"]
