@@ -20,7 +20,8 @@ LEAST_QUALITY = 0.3
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score is below `LEAST_QUALITY`."""
     model = quality.train(docs, read(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+    own = docs.withColumnRenamed("quality_score", "_own")  # a column that the documents may have brought along
+    return quality.score_quality(own, model).where(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score").withColumnRenamed("_own", "quality_score").select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +35,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts; all documents stay."""
-    found = secrets.find_secrets(docs, keep_text=True)
+    found = secrets.find_secrets(docs.withColumnRenamed("secrets", "_own"), keep_text=True)
     text = secrets.masked(F.col("text"), F.col("secrets"))
     changed = found.withColumns({"text": text, "_changed": F.size("secrets") > 0})
     n_chars = F.when(F.col("_changed"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", n_chars).select(docs.columns)
+    masked = changed.withColumn("n_chars", n_chars).drop("secrets").withColumnRenamed("_own", "secrets")
+    return masked.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
