@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.operators import delays, recommendations, users, watching
+from clickflow.operators import delays, order_chances, recommendations, users, watching
 from clickflow.plans import sql_fragments
 from clickflow.sources.tables import read_table
 
@@ -57,6 +57,16 @@ def recommendation_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Expected results as DuckDB SQL over the same tables (registered as views), used by the tests.
 
+def order_chance_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-member's chance of an order in the coming week, to decide whom to approach."""
+    return order_chances.order_chances(read_table(spark, tables_dir, "user_behavior"), read_table(spark, tables_dir, "vip_users"))
+
+
+def order_chances_in_hindsight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well last week's chances foretold the orders since, beside a ranking by activity alone."""
+    return order_chances.chances_in_hindsight(read_table(spark, tables_dir, "user_behavior"), read_table(spark, tables_dir, "vip_users"))
+
+
 _VIEWINGS = "SELECT * FROM user_behavior WHERE event_key = 'endVideo' AND start_video_time < end_video_time"
 
 STUDY_TIME_PER_DAY_SQL = f"""
